@@ -15,6 +15,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderly.plans.messages import USER_EVENTS_SQL as _EVENTS
+from orderly.plans.sessions import USER_SESSION_EVENTS_BATCH_SQL as _SESSION_ROWS
+from orderly.plans.sessions import USER_SESSION_SUMMARY_SQL
+from orderly.plans.text import WORD_COUNT_SQL
 from orderly.session import run_dir
 from orderly.sources import messages as M
 from orderly.sources.tables import MESSAGE_TABLES
@@ -172,3 +176,43 @@ def final_sessions(spark: SparkSession, path: str) -> DataFrame:
     both = closed.unionByName(current)
     return both.select("user_id", F.timestamp_millis("first_ms").alias("first_ts"),
                        F.timestamp_millis("last_ms").alias("last_ts"), F.col("n_events").cast("long"))
+
+
+# DuckDB statements of the final results, over the tables as views.
+
+STREAM_WORD_COUNT_SQL = WORD_COUNT_SQL
+
+STREAM_EVENT_TYPE_COUNTS_SQL = f"""
+SELECT user_id, event_type, count(*) AS n FROM ({_EVENTS}) GROUP BY user_id, event_type
+"""
+
+STREAM_EVENT_WINDOWS_SQL = f"""
+SELECT event_type, time_bucket(INTERVAL 5 MINUTE, make_timestamp(ts_ms * 1000)) AS window_start,
+       time_bucket(INTERVAL 5 MINUTE, make_timestamp(ts_ms * 1000)) + INTERVAL 5 MINUTE AS window_end,
+       count(*) AS n
+FROM ({_EVENTS}) GROUP BY 1, 2, 3
+"""
+
+STREAM_SLIDING_EVENT_WINDOWS_SQL = f"""
+SELECT event_type, window_start, window_start + INTERVAL 10 MINUTE AS window_end, count(*) AS n,
+       count(DISTINCT user_id) AS n_users
+FROM (SELECT event_type, user_id,
+             unnest([time_bucket(INTERVAL 5 MINUTE, make_timestamp(ts_ms * 1000)),
+                     time_bucket(INTERVAL 5 MINUTE, make_timestamp(ts_ms * 1000)) - INTERVAL 5 MINUTE])
+               AS window_start
+      FROM ({_EVENTS}))
+GROUP BY 1, 2, 3
+"""
+
+STREAM_SESSION_SUMMARY_SQL = USER_SESSION_SUMMARY_SQL
+
+RAW_MESSAGE_INGEST_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS topic, seq, part_no, msg_offset, msg_time, msg_key, value, "
+    f"CAST(msg_time AS DATE) AS ingest_date FROM {t}" for t in MESSAGE_TABLES)
+
+USER_SESSION_TRACKING_SQL = f"""
+SELECT user_id, kind, seq, n_events,
+       CASE kind WHEN 'started' THEN 'New session started for user ' || user_id
+                 ELSE 'Session ended for user ' || user_id || ' with ' || n_events || ' events' END AS message
+FROM ({_SESSION_ROWS}) WHERE kind <> 'timeout'
+"""
