@@ -11,6 +11,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderly.sources.messages import once
+
 REPO_SCHEMA = ("full_name string, stargazers_count long, forks_count long, open_issues_count long, "
                "updated_at string")
 
@@ -41,9 +43,8 @@ def current_numbers(responses: DataFrame, key: str = "repo_id") -> DataFrame:
     stars, forks, open_issues, last_updated, fetched_at``.
     """
     t = F.trim(F.col("body"))
-    parsed = responses.select(
-        key, "response_id", "fetched_at", "status",
-        F.when(t.startswith("{") & t.endswith("}"), F.from_json("body", REPO_SCHEMA)).alias("j"))
+    parsed = once(responses.select(key, "response_id", "fetched_at", "status", "body"),
+                  F.when(t.startswith("{") & t.endswith("}"), F.from_json("body", REPO_SCHEMA)), "j")
     good = parsed.where((F.col("status") == 200) & F.col("j.stargazers_count").isNotNull()
                         & F.col("j.forks_count").isNotNull())
     rec = F.struct(

@@ -92,15 +92,18 @@ class Agg:
 
 
 def add_buckets(df: DataFrame, order_col: str, n_buckets: int | None = None,
-                bounds_from: DataFrame | None = None, bounds_col: str | None = None) -> DataFrame:
+                bounds_from: DataFrame | None = None, bounds_col: str | None = None,
+                bounds: Sequence | None = None) -> DataFrame:
     """Add the ``__bucket`` column: the range of ``order_col``.
 
-    ``bounds_from``/``bounds_col`` let the caller compute the bounds on a cheaper
-    relation (for example the raw table's ``seq`` before decoding).
+    ``bounds`` may be given (from :func:`range_bounds`, shared by several
+    scans); otherwise they are computed from ``bounds_from``/``bounds_col``,
+    a cheaper relation such as the raw table's ``seq``, or from ``df``.
     """
-    n = n_buckets or default_buckets(df)
-    src = bounds_from if bounds_from is not None else df
-    bounds = range_bounds(src, bounds_col or order_col, n)
+    if bounds is None:
+        n = n_buckets or default_buckets(df)
+        src = bounds_from if bounds_from is not None else df
+        bounds = range_bounds(src, bounds_col or order_col, n)
     return df.withColumn(BUCKET, bucket_of(F.col(order_col), bounds))
 
 
@@ -119,7 +122,8 @@ def _agg_expr(kind: str, c: Column) -> Column:
 def running(df: DataFrame, keys: Sequence[str], order: Sequence[str],
             aggs: dict[str, Agg], exclusive: bool = False,
             n_buckets: int | None = None, bounds_from: DataFrame | None = None,
-            bounds_col: str | None = None, descending: bool = False) -> DataFrame:
+            bounds_col: str | None = None, descending: bool = False,
+            bounds: Sequence | None = None) -> DataFrame:
     """Running aggregates per key in ``order``, without a single-task window.
 
     ``order`` lists ascending columns (NULLs first), or descending ones (NULLs
@@ -133,7 +137,7 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     """
     keys = list(keys)
     order = list(order)
-    b = add_buckets(df, order[0], n_buckets, bounds_from, bounds_col)
+    b = add_buckets(df, order[0], n_buckets, bounds_from, bounds_col, bounds)
 
     # Working copies of the sources, typed like the aggregate so carries fit.
     work = {}
@@ -184,22 +188,24 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str],
             .drop(SEED, BUCKET, *work.values()))
 
 
-def with_previous_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-                       n: int, value_cols: Sequence[str], out: str,
-                       n_buckets: int | None = None, bounds_from: DataFrame | None = None,
-                       bounds_col: str | None = None) -> DataFrame:
-    """Attach to each row an array ``out`` of the up to ``n`` previous rows of its key.
+def with_halo(df: DataFrame, keys: Sequence[str], order: Sequence[str], n: int,
+              value_cols: Sequence[str], n_buckets: int | None = None,
+              bounds_from: DataFrame | None = None, bounds_col: str | None = None,
+              bounds: Sequence | None = None) -> DataFrame:
+    """The rows of ``df`` (``__seed`` = 1) plus, for each ``(key, range)``, the last ``n``
+    rows of the key from earlier ranges (``__seed`` = 0, only ``keys``, ``order`` and
+    ``value_cols`` filled), all with ``__bucket``.
 
-    Each element is a struct of ``value_cols``, oldest first.  ``order`` is
-    ascending and its first column is range-bucketed; ``(keys, order)`` should
-    be unique so that "previous" is well defined.
+    A window over ``partitionBy(keys, __bucket)`` ordered by ``order`` then sees
+    every row's ``n`` predecessors; callers drop the halo rows afterwards.
+    ``order`` is ascending and its first column is range-bucketed.
     """
     if n < 1:
         raise ValueError("n must be at least 1")
     keys = list(keys)
     order = list(order)
     vals = list(value_cols)
-    b = add_buckets(df, order[0], n_buckets, bounds_from, bounds_col)
+    b = add_buckets(df, order[0], n_buckets, bounds_from, bounds_col, bounds)
     sort = [F.col(c).asc_nulls_first() for c in order]
 
     # The last n rows of each (key, range), then for every range the last n rows
@@ -210,9 +216,8 @@ def with_previous_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     item = F.struct(*[F.col(c) for c in order], *[F.col(c).alias(f"__v_{c}") for c in vals])
     wt = (Window.partitionBy(*keys).orderBy(F.col(BUCKET).asc(), *sort)
           .rowsBetween(-(n - 1), 0))
-    last_of_range = Window.partitionBy(*keys, BUCKET).orderBy(*[F.col(c).desc_nulls_last() for c in order])
     upto = (tails.withColumn("__upto", F.collect_list(item).over(wt))
-            .withColumn("__rk", F.row_number().over(last_of_range))
+            .withColumn("__rk", F.row_number().over(wr))
             .where(F.col("__rk") == 1)
             .select(*keys, BUCKET, "__upto"))
     # The halo for a range is the "up to" list of the key's previous non-empty range.
@@ -220,25 +225,35 @@ def with_previous_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     halos = (upto.withColumn("__halo", F.lag("__upto").over(wp))
              .where(F.col("__halo").isNotNull())
              .select(*keys, BUCKET, F.explode("__halo").alias("__h")))
-    halo_rows = halos.select(
-        *keys, BUCKET,
-        *[F.col(f"__h.{c}").alias(c) for c in order],
-        *[F.col(f"__h.__v_{c}").alias(f"__hv_{c}") for c in vals])
-
-    own = b.withColumn(SEED, F.lit(1))
-    halo_full = halo_rows
+    halo_cols = []
     for f in b.schema.fields:
-        if f.name in keys or f.name == BUCKET or f.name in order:
-            continue
-        if f.name in vals:
-            halo_full = halo_full.withColumn(f.name, F.col(f"__hv_{f.name}").cast(f.dataType))
+        if f.name in keys or f.name == BUCKET:
+            halo_cols.append(F.col(f.name))
+        elif f.name in order:
+            halo_cols.append(F.col(f"__h.{f.name}").cast(f.dataType).alias(f.name))
+        elif f.name in vals:
+            halo_cols.append(F.col(f"__h.__v_{f.name}").cast(f.dataType).alias(f.name))
         else:
-            halo_full = halo_full.withColumn(f.name, F.lit(None).cast(f.dataType))
-    halo_full = halo_full.select(*b.columns).withColumn(SEED, F.lit(0))
-    unioned = own.unionByName(halo_full)
+            halo_cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+    halo_rows = halos.select(*halo_cols).withColumn(SEED, F.lit(0))
+    return b.withColumn(SEED, F.lit(1)).unionByName(halo_rows)
+
+
+def with_previous_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str],
+                       n: int, value_cols: Sequence[str], out: str,
+                       n_buckets: int | None = None, bounds_from: DataFrame | None = None,
+                       bounds_col: str | None = None, bounds: Sequence | None = None) -> DataFrame:
+    """Attach to each row an array ``out`` of the up to ``n`` previous rows of its key.
+
+    Each element is a struct of ``value_cols``, oldest first.  ``order`` is
+    ascending and its first column is range-bucketed; ``(keys, order)`` should
+    be unique so that "previous" is well defined.
+    """
+    unioned = with_halo(df, keys, order, n, value_cols, n_buckets, bounds_from, bounds_col, bounds)
+    sort = [F.col(c).asc_nulls_first() for c in order]
     w = (Window.partitionBy(*keys, BUCKET).orderBy(*sort, F.col(SEED).asc())
          .rowsBetween(-n, -1))
-    prev = F.collect_list(F.struct(*[F.col(c).alias(c) for c in vals])).over(w)
+    prev = F.collect_list(F.struct(*[F.col(c).alias(c) for c in value_cols])).over(w)
     return unioned.withColumn(out, prev).where(F.col(SEED) == 1).drop(SEED, BUCKET)
 
 

@@ -16,10 +16,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderly.operators.ordered import Agg, running, with_previous_rows
+from orderly.operators.ordered import BUCKET, SEED, default_buckets, range_bounds, with_halo
 
 STARTED, ENDED, TIMEOUT = "started", "ended", "timeout"
 
@@ -29,16 +29,29 @@ def number_sessions(events: DataFrame, key: str, ts: str, order: Sequence[str],
                     bounds_col: str | None = None) -> DataFrame:
     """Add ``out``: the 1-based session number of each event within its key.
 
-    ``ts`` is epoch milliseconds; ``order`` (unique per key) is the processing order.
+    ``ts`` is epoch milliseconds; ``order`` (unique per key) is the processing
+    order; ``key`` is never NULL.  One window over ``(key, range)`` gives each
+    event its predecessor's time (from a one-row halo) and the running count
+    of session starts within the range; the starts of the key's earlier
+    ranges are folded into a small carry table joined back on ``(key, range)``.
     """
-    prev = with_previous_rows(events, [key], order, 1, [ts], "__prev", bounds_from=bounds_from,
-                              bounds_col=bounds_col)
-    prev_ts = F.get(F.col("__prev"), 0)[ts]
-    starts = prev.withColumn("__start", F.when(prev_ts.isNull() | ((F.col(ts) - prev_ts) > gap_ms), 1)
-                             .otherwise(0)).drop("__prev")
-    numbered = running(starts, [key], order, {out: Agg("sum", "__start")}, bounds_from=bounds_from,
-                       bounds_col=bounds_col)
-    return numbered.drop("__start").withColumn(out, F.col(out).cast("long"))
+    src = bounds_from if bounds_from is not None else events
+    bounds = range_bounds(src, bounds_col or order[0], default_buckets(events))
+    unioned = with_halo(events, [key], order, 1, [ts], bounds=bounds)
+    sort = [F.col(c).asc_nulls_first() for c in order]
+    w = Window.partitionBy(key, BUCKET).orderBy(*sort, F.col(SEED).asc())
+    prev_ts = F.lag(F.col(ts)).over(w)
+    flagged = unioned.withColumn("__start", F.when(prev_ts.isNull() | ((F.col(ts) - prev_ts) > gap_ms), 1)
+                                 .otherwise(0))
+    own = flagged.where(F.col(SEED) == 1)
+    local = own.withColumn("__local", F.sum("__start").over(
+        Window.partitionBy(key, BUCKET).orderBy(*sort).rowsBetween(Window.unboundedPreceding, 0)))
+    per_range = local.groupBy(key, BUCKET).agg(F.sum("__start").alias("__n"))
+    carry = per_range.select(key, BUCKET, F.sum("__n").over(
+        Window.partitionBy(key).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)).alias("__carry"))
+    numbered = local.join(carry, [key, BUCKET], "left")
+    return (numbered.withColumn(out, (F.col("__local") + F.coalesce(F.col("__carry"), F.lit(0))).cast("long"))
+            .drop("__start", "__local", "__carry", SEED, BUCKET))
 
 
 def summarize_sessions(numbered: DataFrame, key: str, ts: str, order: Sequence[str], seq: str,
@@ -59,20 +72,19 @@ def session_events(summary: DataFrame, key: str, session: str = "session_no") ->
     'ended' is emitted at the event that opens the next session, with the
     closed session's count; the last session of each key closes as
     'timeout' at its last event.  The next session is found by an equi-join
-    on ``(key, session + 1)``, which has no hot key.
+    on ``(key, session + 1)``, which has no hot key, and both rows of a
+    session are generated from that one joined row.
     """
-    nxt = summary.select(F.col(key).alias("__k"), (F.col(session) - 1).alias("__s"),
+    nxt = summary.select(F.col(key), (F.col(session) - 1).alias(session),
                          F.col("first_seq").alias("__next_first"))
-    cond = summary[key].eqNullSafe(nxt["__k"]) & (summary[session] == nxt["__s"])
-    linked = summary.join(nxt, cond, "left")
-    started = summary.select(key, F.lit(STARTED).alias("kind"), F.col("first_seq").alias("seq"),
-                             F.lit(None).cast("long").alias("n_events"))
-    closed = linked.select(
-        key,
-        F.when(F.col("__next_first").isNull(), F.lit(TIMEOUT)).otherwise(F.lit(ENDED)).alias("kind"),
-        F.coalesce(F.col("__next_first"), F.col("last_seq")).alias("seq"),
-        F.col("n_events").cast("long").alias("n_events"))
-    return started.unionByName(closed)
+    linked = summary.join(nxt, [key, session], "left")
+    rows = F.array(
+        F.struct(F.lit(STARTED).alias("kind"), F.col("first_seq").alias("seq"),
+                 F.lit(None).cast("long").alias("n_events")),
+        F.struct(F.when(F.col("__next_first").isNull(), F.lit(TIMEOUT)).otherwise(F.lit(ENDED)).alias("kind"),
+                 F.coalesce(F.col("__next_first"), F.col("last_seq")).alias("seq"),
+                 F.col("n_events").cast("long").alias("n_events")))
+    return linked.select(key, F.explode(rows).alias("__r")).select(key, "__r.*")
 
 
 def stats_per_key(summary: DataFrame, key: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderly.operators.ordered import Agg, running
-from orderly.session import run_dir
+from orderly.session import materialize, run_dir, spread
 from orderly.sources import messages as M
 from orderly.sources.sinks import write_quarantine
 from orderly.sources.tables import MESSAGE_TABLES, RAW_TABLES, read_table
@@ -20,7 +20,7 @@ DAY_MS = 86_400_000
 
 def _decode_and_quarantine(spark: SparkSession, tables_dir: str, table: str,
                            quarantine_path: str | None) -> DataFrame:
-    raw = read_table(spark, tables_dir, table)
+    raw = spread(read_table(spark, tables_dir, table))
     dec = M.DECODERS[table](raw)
     write_quarantine(dec.invalid, quarantine_path or run_dir(spark, f"quarantine/{table}"), table)
     return dec.valid
@@ -97,7 +97,7 @@ DECODE_CUSTOMER_UPDATES_SQL = CUSTOMERS_SQL
 
 
 def user_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.decode_user_events(read_table(spark, tables_dir, "user_event_messages")).valid
+    return M.decode_user_events(spread(read_table(spark, tables_dir, "user_event_messages"))).valid
 
 
 def duplicate_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -127,10 +127,9 @@ def late_user_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     the event's own; a running maximum folded over ``seq`` ranges, so a busy
     user is spread over many tasks.
     """
-    raw = read_table(spark, tables_dir, "user_event_messages")
-    ev = M.decode_user_events(raw).valid.select("seq", "user_id", "ts_ms")
-    r = running(ev, ["user_id"], ["seq"], {"__prev_max": Agg("max", "ts_ms")}, exclusive=True,
-                bounds_from=raw, bounds_col="seq")
+    raw = spread(read_table(spark, tables_dir, "user_event_messages"))
+    ev = materialize(M.decode_user_events(raw).valid.select("seq", "user_id", "ts_ms"), "decoded/user_events")
+    r = running(ev, ["user_id"], ["seq"], {"__prev_max": Agg("max", "ts_ms")}, exclusive=True)
     behind = F.col("__prev_max") - F.col("ts_ms")
     return r.where(behind > 0).select("seq", "user_id", "ts_ms", behind.alias("behind_ms"))
 

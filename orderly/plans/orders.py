@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderly.operators.enrich import enrich_latest, latest_per_key
 from orderly.plans.messages import CUSTOMERS_SQL, ORDERS_SQL
-from orderly.session import run_dir
+from orderly.session import materialize, run_dir, spread
 from orderly.sources import messages as M
 from orderly.sources.sinks import write_quarantine
 from orderly.sources.tables import read_table
@@ -17,20 +17,17 @@ ENRICHED = ["seq", "order_id", "customer_id", "amount", "status", "name", "email
 
 
 def _inputs(spark: SparkSession, tables_dir: str):
-    raw_o = read_table(spark, tables_dir, "order_messages")
-    raw_c = read_table(spark, tables_dir, "customer_messages")
-    orders = M.decode_orders(raw_o).valid
-    customers = M.decode_customer_updates(raw_c).valid
-    return raw_o, raw_c, orders, customers
+    orders = M.decode_orders(spread(read_table(spark, tables_dir, "order_messages"))).valid
+    customers = M.decode_customer_updates(spread(read_table(spark, tables_dir, "customer_messages"))).valid
+    return orders, customers
 
 
 def _enrich(spark, tables_dir, order, bounds_col):
-    raw_o, raw_c, orders, customers = _inputs(spark, tables_dir)
-    if bounds_col == "seq":
-        bounds = raw_o.select("seq").unionByName(raw_c.select("seq"))
-    else:
-        # Arrival times bound the order times closely enough to spread the work.
-        bounds = raw_o.select(F.unix_millis(F.col("msg_time").cast("timestamp")).alias("ts_ms"))
+    orders, customers = _inputs(spark, tables_dir)
+    # Decoded once: the enrichment reads both inputs several times.
+    orders = materialize(orders, "decoded/orders")
+    customers = materialize(customers, "decoded/customers")
+    bounds = orders.select(bounds_col).unionByName(customers.select(bounds_col))
     e = enrich_latest(orders, customers, "customer_id", order,
                       ["seq", "order_id", "customer_id", "amount", "ts_ms"], ["name", "email", "seq", "ts_ms"],
                       bounds_from=bounds, bounds_col=bounds_col)
@@ -107,7 +104,7 @@ def customer_order_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     (or never): a comparison with one ``min(seq)`` per customer, not an
     as-of join.
     """
-    _, _, orders, customers = _inputs(spark, tables_dir)
+    orders, customers = _inputs(spark, tables_dir)
     first = customers.groupBy("customer_id").agg(F.min("seq").alias("__first"))
     j = orders.join(first, "customer_id", "left")
     pending = F.col("__first").isNull() | (F.col("__first") > F.col("seq"))

@@ -3,21 +3,25 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orderly.operators.rolling import rolling_mean_last_n
 from orderly.plans.messages import SENSOR_READINGS_SQL
+from orderly.session import materialize, spread
 from orderly.sources import messages as M
 from orderly.sources.tables import read_table
 
 OUT = ["seq", "sensor_id", "value", "ts_ms", "average", "n_values"]
 
 
+def decoded_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid readings, decoded once and written to the work folder (read several times later)."""
+    raw = spread(read_table(spark, tables_dir, "sensor_messages"))
+    return materialize(M.decode_sensor_readings(raw).valid, "decoded/sensor_readings")
+
+
 def sensor_rolling_average_batch(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     """For every valid reading: mean and count of its sensor's last ``n`` readings by arrival."""
-    raw = read_table(spark, tables_dir, "sensor_messages")
-    readings = M.decode_sensor_readings(raw).valid
-    out = rolling_mean_last_n(readings, ["sensor_id"], ["seq"], "value", n, bounds_from=raw, bounds_col="seq")
+    out = rolling_mean_last_n(decoded_readings(spark, tables_dir), ["sensor_id"], ["seq"], "value", n)
     return out.select(*OUT)
 
 
@@ -30,12 +34,7 @@ WINDOW w AS (PARTITION BY sensor_id ORDER BY seq ROWS BETWEEN 4 PRECEDING AND CU
 
 def sensor_rolling_average_by_event_time(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     """For every valid reading: mean and count of its sensor's last ``n`` readings by reading time."""
-    raw = read_table(spark, tables_dir, "sensor_messages")
-    readings = M.decode_sensor_readings(raw).valid
-    # Arrival times bound the reading times closely enough to spread the work.
-    proxy = raw.select(F.unix_millis(F.col("msg_time").cast("timestamp")).alias("ts_ms"))
-    out = rolling_mean_last_n(readings, ["sensor_id"], ["ts_ms", "seq"], "value", n, bounds_from=proxy,
-                              bounds_col="ts_ms")
+    out = rolling_mean_last_n(decoded_readings(spark, tables_dir), ["sensor_id"], ["ts_ms", "seq"], "value", n)
     return out.select(*OUT)
 
 

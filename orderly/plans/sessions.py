@@ -11,30 +11,34 @@ from pyspark.sql import functions as F
 
 from orderly.operators import sessions as Sx
 from orderly.plans.messages import USER_EVENTS_SQL
+from orderly.session import materialize, spread
 from orderly.sources import messages as M
 from orderly.sources.tables import read_table
 
 GAP_MS = 1_800_000
 
 
-def _events(spark: SparkSession, tables_dir: str):
-    raw = read_table(spark, tables_dir, "user_event_messages")
-    return raw, M.decode_user_events(raw).valid.select("seq", "user_id", "ts_ms")
+def decoded_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid user events (``seq, user_id, ts_ms``), decoded once and written to the work folder.
+
+    The session plans read these rows several times; parsing the JSON once
+    and reading three narrow columns back is far cheaper than parsing again.
+    """
+    raw = spread(read_table(spark, tables_dir, "user_event_messages"))
+    return materialize(M.decode_user_events(raw).valid.select("seq", "user_id", "ts_ms"), "decoded/user_events")
 
 
 def _by_arrival(spark, tables_dir, gap_ms):
-    raw, ev = _events(spark, tables_dir)
+    ev = decoded_events(spark, tables_dir)
     order = ["seq"]
-    numbered = Sx.number_sessions(ev, "user_id", "ts_ms", order, gap_ms, bounds_from=raw, bounds_col="seq")
+    numbered = Sx.number_sessions(ev, "user_id", "ts_ms", order, gap_ms)
     return Sx.summarize_sessions(numbered, "user_id", "ts_ms", order, "seq")
 
 
 def _by_event_time(spark, tables_dir, gap_ms):
-    raw, ev = _events(spark, tables_dir)
+    ev = decoded_events(spark, tables_dir)
     order = ["ts_ms", "seq"]
-    # Arrival times bound the event times closely enough to spread the work.
-    proxy = raw.select(F.unix_millis(F.col("msg_time").cast("timestamp")).alias("ts_ms"))
-    numbered = Sx.number_sessions(ev, "user_id", "ts_ms", order, gap_ms, bounds_from=proxy, bounds_col="ts_ms")
+    numbered = Sx.number_sessions(ev, "user_id", "ts_ms", order, gap_ms)
     return Sx.summarize_sessions(numbered, "user_id", "ts_ms", order, "seq")
 
 

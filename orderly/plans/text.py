@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderly.operators import words as W
-from orderly.session import run_dir
+from orderly.session import run_dir, spread
 from orderly.sources.sinks import format_pairs, sink_text
 from orderly.sources.tables import read_table
 
 
 def lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "log_lines")
+    return spread(read_table(spark, tables_dir, "log_lines"))
 
 
 def word_count(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -55,3 +55,28 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None,
     spark = b.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
+
+
+def materialize(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared working folder and read it back.
+
+    Used before plans that read the same derived rows several times (for
+    example decoded messages feeding a summary and a window): the costly
+    derivation runs once, and the lineage is cut, so a lost executor does not
+    redo it.
+    """
+    path = run_dir(df.sparkSession, job)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer tasks than the cluster has cores.
+
+    Large inputs already split into many tasks and are returned unchanged;
+    a small table stored as one block would otherwise be parsed by one core.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -38,6 +38,18 @@ class Decoded(NamedTuple):
     invalid: DataFrame
 
 
+def once(df: DataFrame, expr: Column, name: str) -> DataFrame:
+    """Add ``expr`` as column ``name``, evaluated exactly once per row.
+
+    A filter on a projected column is normally pushed beneath the projection
+    with the expression copied into it, so a parse used by a validity test
+    and by several output fields would run once per use.  Producing the value
+    through a generator (``explode`` of a one-element array) keeps later
+    filters above it, so the parse runs once.
+    """
+    return df.select("*", F.explode(F.array(expr)).alias(name))
+
+
 def _split(parsed: DataFrame, reason: Column, valid_cols: list[Column]) -> Decoded:
     tagged = parsed.withColumn("__reason", reason)
     valid = tagged.where(F.col("__reason").isNull()).select(*valid_cols)
@@ -56,25 +68,25 @@ def _first_failure(*checks: tuple[Column, str]) -> Column:
 
 def decode_sensor_readings(messages: DataFrame) -> Decoded:
     """``seq, sensor_id, value double, ts_ms bigint`` from comma-separated payloads."""
-    parts = F.split(F.col("value"), ",", -1)
+    fields = once(messages.select("seq", "value"), F.split(F.col("value"), ",", -1), "__parts")
+    parts = F.col("__parts")
     raw_value = F.trim(F.get(parts, 1), F.lit(" "))
     raw_ts = F.get(parts, 2)
-    parsed = messages.select(
-        "seq", "value",
-        F.get(parts, 0).alias("__id"),
-        raw_value.alias("__v"),
-        raw_ts.alias("__t"),
-        F.size(parts).alias("__n"))
+    typed = F.struct(
+        F.get(parts, 0).alias("id"),
+        F.when(raw_value.rlike(DOUBLE_TEXT), raw_value.try_cast("double")).alias("v"),
+        F.when(raw_ts.rlike(INTEGER_TEXT), raw_ts.try_cast("bigint")).alias("t"),
+        F.size(parts).alias("n"))
+    parsed = once(fields, typed, "__r")
     reason = _first_failure(
         (F.col("value").isNotNull(), "null"),
-        (F.col("__n") >= 3, "fields"),
-        (F.col("__v").rlike(DOUBLE_TEXT) & F.col("__v").try_cast("double").isNotNull(), "value"),
-        (F.col("__t").rlike(INTEGER_TEXT) & F.col("__t").try_cast("bigint").isNotNull(), "timestamp"),
+        (F.col("__r.n") >= 3, "fields"),
+        (F.col("__r.v").isNotNull(), "value"),
+        (F.col("__r.t").isNotNull(), "timestamp"),
     )
     return _split(parsed, reason, [
-        F.col("seq"), F.col("__id").alias("sensor_id"),
-        F.col("__v").try_cast("double").alias("value"),
-        F.col("__t").try_cast("bigint").alias("ts_ms")])
+        F.col("seq"), F.col("__r.id").alias("sensor_id"), F.col("__r.v").alias("value"),
+        F.col("__r.t").alias("ts_ms")])
 
 
 def _json_object(value: Column, schema: str) -> Column:
@@ -100,8 +112,7 @@ def _finite(c: Column) -> Column:
 
 def decode_user_events(messages: DataFrame) -> Decoded:
     """``seq, user_id, event_type, ts_ms, event_time`` from JSON user events."""
-    j = _json_object(F.col("value"), USER_EVENT_SCHEMA)
-    parsed = messages.select("seq", "value", j.alias("__j"))
+    parsed = once(messages.select("seq", "value"), _json_object(F.col("value"), USER_EVENT_SCHEMA), "__j")
     ok = F.col("__j").isNotNull() & _looks_like_object(F.col("value"))
     reason = _json_reason(ok, [
         (F.col("__j.userId").isNotNull(), "userId"),
@@ -115,8 +126,7 @@ def decode_user_events(messages: DataFrame) -> Decoded:
 
 def decode_orders(messages: DataFrame) -> Decoded:
     """``seq, order_id, customer_id, amount double, ts_ms`` from JSON orders."""
-    j = _json_object(F.col("value"), ORDER_SCHEMA)
-    parsed = messages.select("seq", "value", j.alias("__j"))
+    parsed = once(messages.select("seq", "value"), _json_object(F.col("value"), ORDER_SCHEMA), "__j")
     ok = F.col("__j").isNotNull() & _looks_like_object(F.col("value"))
     reason = _json_reason(ok, [
         (F.col("__j.orderId").isNotNull(), "orderId"),
@@ -131,8 +141,7 @@ def decode_orders(messages: DataFrame) -> Decoded:
 
 def decode_customer_updates(messages: DataFrame) -> Decoded:
     """``seq, customer_id, name, email, ts_ms`` from JSON customer records."""
-    j = _json_object(F.col("value"), CUSTOMER_SCHEMA)
-    parsed = messages.select("seq", "value", j.alias("__j"))
+    parsed = once(messages.select("seq", "value"), _json_object(F.col("value"), CUSTOMER_SCHEMA), "__j")
     ok = F.col("__j").isNotNull() & _looks_like_object(F.col("value"))
     reason = _json_reason(ok, [
         (F.col("__j.customerId").isNotNull(), "customerId"),

@@ -7,7 +7,7 @@ import pytest
 
 from orderly.plans import messages as P
 from orderly.sources import messages as M
-from tests.helpers import MESSAGES, assert_same_rows, duck_rows, spark_rows, write_tables
+from tests.helpers import assert_same_rows, duck_rows, spark_rows
 
 T0 = datetime(2024, 3, 1)
 
