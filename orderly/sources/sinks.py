@@ -47,3 +47,33 @@ def sink_jdbc_append(df: DataFrame, url: str, table: str, columns: Sequence[str]
     """
     (df.select(*columns).write.mode("append").option("batchsize", str(batch_size))
      .jdbc(url, table, properties=properties or {}))
+
+
+def sink_jdbc_all_or_nothing(df: DataFrame, url: str, table: str, columns: Sequence[str], staging: str,
+                             properties: dict[str, str] | None = None) -> None:
+    """Load ``columns`` of ``df`` into ``table`` completely or not at all.
+
+    The rows go to the ``staging`` table first (replaced on every call, by
+    the executors); one ``INSERT ... SELECT`` then moves them in a single
+    database transaction.  Only that statement runs on the driver.
+    """
+    props = properties or {}
+    (df.select(*columns).write.mode("overwrite").jdbc(url, staging, properties=props))
+    jvm = df.sparkSession.sparkContext._jvm
+    info = jvm.java.util.Properties()
+    for k, v in props.items():
+        info.setProperty(k, v)
+    dialect = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url)
+    conn = jvm.java.sql.DriverManager.getConnection(url, info)
+    try:
+        conn.setAutoCommit(False)
+        # Quoted as Spark quoted them when it created the tables.
+        cols = ", ".join(dialect.quoteIdentifier(c) for c in columns)
+        stmt = conn.createStatement()
+        stmt.executeUpdate(f"INSERT INTO {table} ({cols}) SELECT {cols} FROM {staging}")
+        conn.commit()
+    except Exception:
+        conn.rollback()
+        raise
+    finally:
+        conn.close()
