@@ -51,7 +51,7 @@ def backfill_missing_days(spark: SparkSession, tables_dir: str, start: date = ST
 
 def _init_target(spark: SparkSession, tables_dir: str, target_path: str) -> None:
     """Seed a fresh target folder with the given snapshot table, partitioned by date."""
-    (read_table(spark, tables_dir, "repo_snapshots").write.mode("overwrite")
+    (read_table(spark, tables_dir, "repo_snapshots").repartition("snapshot_date").write.mode("overwrite")
      .partitionBy("snapshot_date").parquet(target_path))
 
 
@@ -77,7 +77,8 @@ def repo_stats_backfill(spark: SparkSession, tables_dir: str, target_path: str |
     staged = run_dir(spark, "repo_snapshots_new")
     new.write.mode("overwrite").parquet(staged)
     written = spark.read.parquet(staged)
-    written.write.mode("append").partitionBy("snapshot_date").parquet(target)
+    # One file per date partition: rows are grouped by date before the write.
+    written.repartition("snapshot_date").write.mode("append").partitionBy("snapshot_date").parquet(target)
     return written.select(*SNAPSHOT_COLS)
 
 
