@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from orderly.operators import backfill as B
 from orderly.operators.ordered import with_previous_rows
 from orderly.session import run_dir
-from orderly.sources.tables import read_table
+from orderly.sources.tables import read_table, table_path
 
 START, END = date(2023, 1, 1), date(2023, 12, 31)
 SNAPSHOT_COLS = ["snapshot_date", "repo", "stars", "forks", "open_issues", "last_updated", "fetched_at"]
@@ -49,27 +49,23 @@ def backfill_missing_days(spark: SparkSession, tables_dir: str, start: date = ST
     return B.missing_pairs(grid, snaps, "repo", "repo")
 
 
-def _init_target(spark: SparkSession, tables_dir: str, target_path: str) -> None:
-    """Seed a fresh target folder with the given snapshot table, partitioned by date."""
-    (read_table(spark, tables_dir, "repo_snapshots").repartition("snapshot_date").write.mode("overwrite")
-     .partitionBy("snapshot_date").parquet(target_path))
-
-
 def repo_stats_backfill(spark: SparkSession, tables_dir: str, target_path: str | None = None,
                         start: date = START, end: date = END) -> DataFrame:
     """Fill every missing day of the range for each active repository with its current numbers.
 
-    ``target_path`` is the snapshot table, partitioned by ``snapshot_date``;
-    when omitted, a fresh copy of the given ``repo_snapshots`` is made first.
-    New rows are appended into their date partitions, so every existing row
-    stays, partly filled dates included; a second run finds nothing missing
-    and writes nothing.  Returns the rows written.
+    The snapshot table is the given ``repo_snapshots`` plus the rows already
+    in ``target_path`` (partitioned by ``snapshot_date``; by default a fresh
+    folder).  New rows are appended into their date partitions of the
+    target, so every existing row stays, partly filled dates included, and a
+    second run with the same target finds nothing missing and writes
+    nothing.  Point ``target_path`` at the snapshot table itself to fill it
+    in place.  Returns the rows written.
     """
-    target = target_path
-    if target is None:
-        target = run_dir(spark, "repo_snapshots")
-        _init_target(spark, tables_dir, target)
-    existing = spark.read.parquet(target)
+    given_path = table_path(tables_dir, "repo_snapshots")
+    target = target_path or run_dir(spark, "repo_snapshots")
+    existing = read_table(spark, tables_dir, "repo_snapshots").select("snapshot_date", "repo")
+    if target.rstrip("/") != given_path.rstrip("/") and _exists(spark, target):
+        existing = existing.unionByName(spark.read.parquet(target).select("snapshot_date", "repo"))
     missing = backfill_missing_days(spark, tables_dir, start, end, snapshots=existing)
     cur = B.current_numbers(read_table(spark, tables_dir, "repo_responses"))
     new = missing.join(cur, "repo_id").select(*SNAPSHOT_COLS)
@@ -82,6 +78,12 @@ def repo_stats_backfill(spark: SparkSession, tables_dir: str, target_path: str |
     return written.select(*SNAPSHOT_COLS)
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def repo_daily_star_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per repository and stored day, the change in stars since its previous stored day.
 

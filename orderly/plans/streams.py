@@ -23,7 +23,7 @@ from orderly.session import run_dir
 from orderly.sources import messages as M
 from orderly.sources.tables import MESSAGE_TABLES
 from orderly.streaming import jobs as J
-from orderly.streaming.io import ENVELOPE, latest_per_key, run_append, run_changelog, stream_table
+from orderly.streaming.io import ENVELOPE, await_all, latest_per_key, run_append, run_changelog, stream_table
 
 GAP_MS = 1_800_000
 
@@ -36,11 +36,12 @@ def _messages(spark, tables_dir, table, max_files):
     return stream_table(spark, tables_dir, table, ENVELOPE, max_files)
 
 
-def _decoded(spark, tables_dir, table, base, max_files):
-    """The decoded stream of a topic; its undecodable messages stream to ``<base>/quarantine``."""
+def _decoded(spark, tables_dir, table, base, max_files, running):
+    """The decoded stream of a topic; its undecodable messages stream to ``<base>/quarantine``
+    by a query started now and added to ``running``."""
     dec = M.DECODERS[table](_messages(spark, tables_dir, table, max_files))
-    run_append(dec.invalid.withColumn("topic", F.lit(table)), f"{base}/quarantine/{table}",
-               f"{base}/_checkpoints/quarantine_{table}")
+    running.append(run_append(dec.invalid.withColumn("topic", F.lit(table)), f"{base}/quarantine/{table}",
+                              f"{base}/_checkpoints/quarantine_{table}", wait=False))
     return dec.valid
 
 
@@ -48,8 +49,11 @@ def sensor_rolling_average(spark: SparkSession, tables_dir: str, work: str | Non
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Per valid reading in arrival order: the mean of its sensor's last ``n`` readings and a message."""
     base = _work(spark, "sensor_rolling_average", work)
-    readings = _decoded(spark, tables_dir, "sensor_messages", base, max_files_per_trigger)
-    run_append(J.rolling_average(readings, n), f"{base}/out", f"{base}/_checkpoints/out")
+    running = []
+    readings = _decoded(spark, tables_dir, "sensor_messages", base, max_files_per_trigger, running)
+    running.append(run_append(J.rolling_average(readings, n), f"{base}/out", f"{base}/_checkpoints/out",
+                              wait=False))
+    await_all(running)
     return spark.read.parquet(f"{base}/out")
 
 
@@ -57,8 +61,11 @@ def user_session_tracking(spark: SparkSession, tables_dir: str, work: str | None
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """'started' and 'ended' rows per user in arrival order, with messages."""
     base = _work(spark, "user_session_tracking", work)
-    events = _decoded(spark, tables_dir, "user_event_messages", base, max_files_per_trigger)
-    run_append(J.session_tracking(events, gap_ms), f"{base}/out", f"{base}/_checkpoints/out")
+    running = []
+    events = _decoded(spark, tables_dir, "user_event_messages", base, max_files_per_trigger, running)
+    running.append(run_append(J.session_tracking(events, gap_ms), f"{base}/out", f"{base}/_checkpoints/out",
+                              wait=False))
+    await_all(running)
     return spark.read.parquet(f"{base}/out")
 
 
@@ -70,8 +77,11 @@ def user_session_timeout(spark: SparkSession, tables_dir: str, work: str | None
     operator; a session still open when the input ends stays open.
     """
     base = _work(spark, "user_session_timeout", work)
-    events = _decoded(spark, tables_dir, "user_event_messages", base, max_files_per_trigger)
-    run_append(J.session_timeout(events, gap_ms, delay), f"{base}/out", f"{base}/_checkpoints/out")
+    running = []
+    events = _decoded(spark, tables_dir, "user_event_messages", base, max_files_per_trigger, running)
+    running.append(run_append(J.session_timeout(events, gap_ms, delay), f"{base}/out",
+                              f"{base}/_checkpoints/out", wait=False))
+    await_all(running)
     return spark.read.parquet(f"{base}/out")
 
 
@@ -79,9 +89,12 @@ def order_enrichment(spark: SparkSession, tables_dir: str, work: str | None = No
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Each order at once with the customer's latest record or as pending; a notice per record."""
     base = _work(spark, "order_enrichment", work)
-    orders = _decoded(spark, tables_dir, "order_messages", base, max_files_per_trigger)
-    customers = _decoded(spark, tables_dir, "customer_messages", base, max_files_per_trigger)
-    run_append(J.order_enrichment(orders, customers), f"{base}/out", f"{base}/_checkpoints/out")
+    running = []
+    orders = _decoded(spark, tables_dir, "order_messages", base, max_files_per_trigger, running)
+    customers = _decoded(spark, tables_dir, "customer_messages", base, max_files_per_trigger, running)
+    running.append(run_append(J.order_enrichment(orders, customers), f"{base}/out",
+                              f"{base}/_checkpoints/out", wait=False))
+    await_all(running)
     return spark.read.parquet(f"{base}/out")
 
 
@@ -115,9 +128,11 @@ def stream_event_type_counts(spark: SparkSession, tables_dir: str, work: str | N
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Running count of valid events per user and event type; returns the latest counts."""
     base = _work(spark, "stream_event_type_counts", work)
-    events = _decoded(spark, tables_dir, "user_event_messages", base, max_files_per_trigger)
-    run_changelog(J.keyed_counts(events, ["user_id", "event_type"]), f"{base}/counts",
-                  f"{base}/_checkpoints/counts")
+    running = []
+    events = _decoded(spark, tables_dir, "user_event_messages", base, max_files_per_trigger, running)
+    running.append(run_changelog(J.keyed_counts(events, ["user_id", "event_type"]), f"{base}/counts",
+                                 f"{base}/_checkpoints/counts", wait=False))
+    await_all(running)
     return latest_per_key(spark, f"{base}/counts", ["user_id", "event_type"],
                           "user_id string, event_type string, n bigint")
 
@@ -126,8 +141,11 @@ def stream_event_windows(spark: SparkSession, tables_dir: str, work: str | None
                          delay: str = "3 days", max_files_per_trigger: int | None = None) -> DataFrame:
     """Valid events per event type in tumbling event-time windows; returns the final counts."""
     base = _work(spark, "stream_event_windows", work)
-    events = _decoded(spark, tables_dir, "user_event_messages", base, max_files_per_trigger)
-    run_changelog(J.window_counts(events, size, delay=delay), f"{base}/counts", f"{base}/_checkpoints/counts")
+    running = []
+    events = _decoded(spark, tables_dir, "user_event_messages", base, max_files_per_trigger, running)
+    running.append(run_changelog(J.window_counts(events, size, delay=delay), f"{base}/counts",
+                                 f"{base}/_checkpoints/counts", wait=False))
+    await_all(running)
     return latest_per_key(spark, f"{base}/counts", ["event_type", "window_start"],
                           "event_type string, window_start timestamp, window_end timestamp, n bigint").select(
         "event_type", "window_start", "window_end", "n")
@@ -138,9 +156,11 @@ def stream_sliding_event_windows(spark: SparkSession, tables_dir: str, work: str
                                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Valid events and distinct users per event type in sliding windows; returns the final counts."""
     base = _work(spark, "stream_sliding_event_windows", work)
-    events = _decoded(spark, tables_dir, "user_event_messages", base, max_files_per_trigger)
-    run_changelog(J.window_counts(events, size, slide, delay, distinct_users=True), f"{base}/counts",
-                  f"{base}/_checkpoints/counts")
+    running = []
+    events = _decoded(spark, tables_dir, "user_event_messages", base, max_files_per_trigger, running)
+    running.append(run_changelog(J.window_counts(events, size, slide, delay, distinct_users=True),
+                                 f"{base}/counts", f"{base}/_checkpoints/counts", wait=False))
+    await_all(running)
     return latest_per_key(spark, f"{base}/counts", ["event_type", "window_start"],
                           "event_type string, window_start timestamp, window_end timestamp, n bigint, "
                           "n_users bigint").select("event_type", "window_start", "window_end", "n", "n_users")
@@ -155,8 +175,11 @@ def stream_session_summary(spark: SparkSession, tables_dir: str, work: str | Non
     the input are included.
     """
     base = _work(spark, "stream_session_summary", work)
-    events = _decoded(spark, tables_dir, "user_event_messages", base, max_files_per_trigger)
-    run_changelog(J.session_summary(events, gap_ms, delay), f"{base}/sessions", f"{base}/_checkpoints/sessions")
+    running = []
+    events = _decoded(spark, tables_dir, "user_event_messages", base, max_files_per_trigger, running)
+    running.append(run_changelog(J.session_summary(events, gap_ms, delay), f"{base}/sessions",
+                                 f"{base}/_checkpoints/sessions", wait=False))
+    await_all(running)
     return final_sessions(spark, f"{base}/sessions")
 
 

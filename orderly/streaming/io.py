@@ -22,6 +22,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 ENVELOPE = ("seq bigint, part_no int, msg_offset bigint, msg_time timestamp_ntz, "
@@ -56,23 +57,47 @@ def kafka_envelope(kafka: DataFrame, seq_header: str = "seq") -> DataFrame:
         F.col("value").cast("string").alias("value"))
 
 
-def run_append(df: DataFrame, path: str, checkpoint: str, partition_by: Sequence[str] = ()) -> None:
-    """Append a stream to a Parquet table until the available input is processed."""
+def run_append(df: DataFrame, path: str, checkpoint: str, partition_by: Sequence[str] = (),
+               wait: bool = True) -> StreamingQuery:
+    """Append a stream to a Parquet table until the available input is processed.
+
+    With ``wait=False`` the query is returned running, so that several
+    queries of one job (a result and its quarantine) proceed together.
+    """
     w = (df.writeStream.format("parquet").outputMode("append").option("path", path)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True))
     if partition_by:
         w = w.partitionBy(*partition_by)
-    w.start().awaitTermination()
+    q = w.start()
+    if wait:
+        q.awaitTermination()
+    return q
 
 
-def run_changelog(df: DataFrame, path: str, checkpoint: str, output_mode: str = "update") -> None:
+def run_changelog(df: DataFrame, path: str, checkpoint: str, output_mode: str = "update",
+                  wait: bool = True) -> StreamingQuery:
     """Write each micro-batch of an aggregating stream to ``<path>/batch_id=<n>``."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
-    (df.writeStream.outputMode(output_mode).foreachBatch(write_batch)
-     .option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination())
+    q = (df.writeStream.outputMode(output_mode).foreachBatch(write_batch)
+         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    if wait:
+        q.awaitTermination()
+    return q
+
+
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait for every query; the first failure is raised after all have stopped."""
+    error = None
+    for q in queries:
+        try:
+            q.awaitTermination()
+        except Exception as err:
+            error = error or err
+    if error is not None:
+        raise error
 
 
 def latest_per_key(spark: SparkSession, path: str, keys: Sequence[str], schema: StructType | str) -> DataFrame:

@@ -106,11 +106,26 @@ def test_backfill_fixture_and_rerun(spark, tmp_path):
                             (date(2023, 1, 2), "org/a", 1, 1, 1, T, T)], SNAP),
     })
     target = str(tmp_path / "snaps")
-    R._init_target(spark, d, target)
     first = R.repo_stats_backfill(spark, d, target, date(2023, 1, 1), date(2023, 1, 3)).collect()
     assert sorted((r.snapshot_date.day, r.repo) for r in first) == [(2, "org/b"), (3, "org/a"), (3, "org/b")]
     assert all(r.open_issues is None and r.stars == 5 for r in first)
-    assert spark.read.parquet(target).count() == 6
+    assert spark.read.parquet(target).count() == 3
     again = R.repo_stats_backfill(spark, d, target, date(2023, 1, 1), date(2023, 1, 3)).collect()
     assert again == []
-    assert spark.read.parquet(target).count() == 6
+    assert spark.read.parquet(target).count() == 3
+
+
+def test_backfill_in_place_keeps_partly_filled_dates(spark, tmp_path):
+    body = json.dumps({"full_name": "org/a", "stargazers_count": 5, "forks_count": 1, "open_issues_count": 2,
+                       "updated_at": "2024-01-02T03:04:05Z"})
+    d = write_tables({
+        "tracked_repos": ([(1, "org/a", date(2022, 1, 1), True), (2, "org/b", date(2022, 1, 1), True)], TRACKED),
+        "repo_responses": ([(1, 1, T, 200, body), (2, 2, T, 200, body.replace("org/a", "org/b"))], REPO_RESP),
+        "repo_snapshots": ([(date(2023, 1, 1), "org/a", 1, 1, 1, T, T)], SNAP),
+    })
+    table = str(tmp_path / "snapshots")
+    spark.read.parquet(os.path.join(d, "repo_snapshots.parquet")).write.partitionBy("snapshot_date").parquet(table)
+    new = R.repo_stats_backfill(spark, d, table, date(2023, 1, 1), date(2023, 1, 2)).collect()
+    assert sorted((r.snapshot_date.day, r.repo) for r in new) == [(1, "org/b"), (2, "org/a"), (2, "org/b")]
+    kept = spark.read.parquet(table)
+    assert kept.count() == 4 and kept.where("stars = 1").count() == 1
