@@ -46,9 +46,9 @@ def _split_by_seq(src, names, parts):
     return d
 
 
-@pytest.fixture(scope="module")
-def small(data_root):
-    return os.path.join(data_root, "sf0.001")
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def small(data_root, request):
+    return os.path.join(data_root, request.param)
 
 
 def test_sensor_stream_equals_batch(spark, small, tmp_path):
