@@ -9,14 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderly.functions.time import millis_to_utc_date
 from orderly.operators.ordered import Agg, running
 from orderly.session import materialize, run_dir, spread
 from orderly.sources import messages as M
 from orderly.sources.sinks import write_quarantine
 from orderly.sources.tables import MESSAGE_TABLES, RAW_TABLES, read_table
 
-DAY_MS = 86_400_000
-
 
 def _decode_and_quarantine(spark: SparkSession, tables_dir: str, table: str,
                            quarantine_path: str | None) -> DataFrame:
@@ -143,15 +142,10 @@ WHERE prev_max - ts_ms > 0
 """
 
 
-def _utc_date(ms: F.Column) -> F.Column:
-    """UTC calendar date of epoch milliseconds, independent of the session time zone."""
-    return F.date_from_unix_date(((ms - F.pmod(ms, F.lit(DAY_MS))) / F.lit(DAY_MS)).cast("int"))
-
-
 def daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC day of event time: distinct users and valid events."""
     ev = user_events(spark, tables_dir)
-    return (ev.groupBy(_utc_date(F.col("ts_ms")).alias("event_date"))
+    return (ev.groupBy(millis_to_utc_date(F.col("ts_ms")).alias("event_date"))
             .agg(F.count_distinct("user_id").alias("n_users"), F.count(F.lit(1)).alias("n_events")))
 
 
@@ -166,7 +160,7 @@ def approx_daily_active_users(spark: SparkSession, tables_dir: str, rsd: float =
     """Per UTC day: a HyperLogLog estimate of distinct users (relative standard
     deviation ``rsd``) and the exact number of valid events."""
     ev = user_events(spark, tables_dir)
-    return (ev.groupBy(_utc_date(F.col("ts_ms")).alias("event_date"))
+    return (ev.groupBy(millis_to_utc_date(F.col("ts_ms")).alias("event_date"))
             .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("users_estimate"),
                  F.count(F.lit(1)).alias("n_events")))
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderly.functions.time import millis_to_timestamp
 from orderly.operators import sessions as Sx
 from orderly.plans.messages import USER_EVENTS_SQL
 from orderly.session import materialize, spread
@@ -57,8 +58,8 @@ def user_session_events_by_event_time(spark: SparkSession, tables_dir: str, gap_
 def user_session_summary(spark: SparkSession, tables_dir: str, gap_ms: int = GAP_MS) -> DataFrame:
     """Event-time sessions per user: first and last event time and event count."""
     s = _by_event_time(spark, tables_dir, gap_ms)
-    return s.select("user_id", F.timestamp_millis("min_ts").alias("first_ts"),
-                    F.timestamp_millis("max_ts").alias("last_ts"), F.col("n_events").cast("long"))
+    return s.select("user_id", millis_to_timestamp(F.col("min_ts")).alias("first_ts"),
+                    millis_to_timestamp(F.col("max_ts")).alias("last_ts"), F.col("n_events").cast("long"))
 
 
 def session_stats_per_user(spark: SparkSession, tables_dir: str, gap_ms: int = GAP_MS) -> DataFrame:

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderly.functions.time import millis_to_timestamp
 from orderly.plans.messages import USER_EVENTS_SQL as _EVENTS
 from orderly.plans.sessions import USER_SESSION_EVENTS_BATCH_SQL as _SESSION_ROWS
 from orderly.plans.sessions import USER_SESSION_SUMMARY_SQL
@@ -197,8 +198,8 @@ def final_sessions(spark: SparkSession, path: str) -> DataFrame:
     latest = snaps.groupBy("user_id").agg(F.max("batch_id").alias("batch_id"))
     current = snaps.join(latest, ["user_id", "batch_id"]).where(F.col("first_ms").isNotNull())
     both = closed.unionByName(current)
-    return both.select("user_id", F.timestamp_millis("first_ms").alias("first_ts"),
-                       F.timestamp_millis("last_ms").alias("last_ts"), F.col("n_events").cast("long"))
+    return both.select("user_id", millis_to_timestamp(F.col("first_ms")).alias("first_ts"),
+                       millis_to_timestamp(F.col("last_ms")).alias("last_ts"), F.col("n_events").cast("long"))
 
 
 # DuckDB statements of the final results, over the tables as views.

@@ -23,6 +23,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderly.functions.time import millis_to_timestamp
+
 # A decimal number, optionally signed, with an optional exponent, or NaN / Infinity.
 DOUBLE_TEXT = r"^[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)$"
 # An optionally signed integer of digits only.
@@ -121,7 +123,7 @@ def decode_user_events(messages: DataFrame) -> Decoded:
     ])
     return _split(parsed, reason, [
         F.col("seq"), F.col("__j.userId").alias("user_id"), F.col("__j.eventType").alias("event_type"),
-        F.col("__j.timestamp").alias("ts_ms"), F.timestamp_millis(F.col("__j.timestamp")).alias("event_time")])
+        F.col("__j.timestamp").alias("ts_ms"), millis_to_timestamp(F.col("__j.timestamp")).alias("event_time")])
 
 
 def decode_orders(messages: DataFrame) -> Decoded:
