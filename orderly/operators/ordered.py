@@ -32,6 +32,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DateType, TimestampNTZType, TimestampType
 
 SEED = "__seed"
 BUCKET = "__bucket"
@@ -44,8 +45,23 @@ def default_buckets(df: DataFrame) -> int:
     return max(2, 2 * parts)
 
 
+def numeric_key(col: Column, dtype: DataType) -> Column:
+    """A number that sorts like ``col``: days for dates, microseconds for timestamps."""
+    if isinstance(dtype, DateType):
+        return F.unix_date(col)
+    if isinstance(dtype, TimestampType):
+        return F.unix_micros(col)
+    if isinstance(dtype, TimestampNTZType):
+        return F.unix_micros(col.cast("timestamp"))
+    return col
+
+
+def _key_of(df: DataFrame, col: str) -> Column:
+    return numeric_key(F.col(col), df.schema[col].dataType)
+
+
 def range_bounds(df: DataFrame, col: str, n_buckets: int, accuracy: int = 10000) -> list:
-    """Approximate quantile bounds of ``col`` cutting it into ``n_buckets`` ranges.
+    """Approximate quantile bounds of ``col`` (as a number) cutting it into ``n_buckets`` ranges.
 
     One aggregate pass over a single column; only ``n_buckets - 1`` values reach
     the driver.  Duplicate bounds are removed, so a column with few distinct
@@ -54,7 +70,7 @@ def range_bounds(df: DataFrame, col: str, n_buckets: int, accuracy: int = 10000)
     if n_buckets <= 1:
         return []
     probs = [i / n_buckets for i in range(1, n_buckets)]
-    row = df.select(F.percentile_approx(F.col(col), probs, accuracy).alias("q")).first()
+    row = df.select(F.percentile_approx(_key_of(df, col), probs, accuracy).alias("q")).first()
     qs = row["q"] if row is not None else None
     if not qs:
         return []
@@ -65,13 +81,19 @@ def range_bounds(df: DataFrame, col: str, n_buckets: int, accuracy: int = 10000)
     return out
 
 
+# Up to this many bounds the range lookup is a compiled comparison tree; beyond it
+# the tree would outgrow generated-code limits and a binary search is used.
+TREE_LIMIT = 128
+
+
 def bucket_of(col: Column, bounds: Sequence) -> Column:
     """Index of the range holding ``col``: the number of bounds ``<= col``.
 
     Built as a balanced tree of comparisons, so each row evaluates about
-    ``log2(len(bounds))`` of them inside generated code.  NULL goes to range
-    ``-1``, which comes first in ascending and last in descending scans,
-    matching NULLS FIRST and NULLS LAST respectively.
+    ``log2(len(bounds))`` of them inside generated code; meant for at most
+    :data:`TREE_LIMIT` bounds.  NULL goes to range ``-1``, which comes first in
+    ascending and last in descending scans, matching NULLS FIRST and NULLS
+    LAST respectively.
     """
 
     def tree(lo: int, hi: int) -> Column:
@@ -83,6 +105,32 @@ def bucket_of(col: Column, bounds: Sequence) -> Column:
     return F.when(col.isNull(), F.lit(-1)).otherwise(tree(0, len(bounds)))
 
 
+def with_bucket(df: DataFrame, key: Column, bounds: Sequence, out: str = "__bucket") -> DataFrame:
+    """Add ``out``, the range index of the numeric ``key`` (NULL: ``-1``).
+
+    Few bounds use :func:`bucket_of`; many use Spark's ``Bucketizer``, a
+    binary search over the bounds as doubles.  Converting to double keeps the
+    order (equal doubles share a range), so results stay exact; only the
+    balance of the ranges can shift slightly.
+    """
+    if len(bounds) <= TREE_LIMIT:
+        return df.withColumn(out, bucket_of(key, bounds))
+    from pyspark.ml.feature import Bucketizer
+
+    splits = [float("-inf")]
+    for b in bounds:
+        v = float(b)
+        if v > splits[-1]:
+            splits.append(v)
+    splits.append(float("inf"))
+    tmp = f"{out}__key"
+    keyed = df.withColumn(tmp, key.cast("double"))
+    found = Bucketizer(splits=splits, inputCol=tmp, outputCol=f"{out}__found", handleInvalid="keep").transform(keyed)
+    return (found.withColumn(out, F.when(F.col(tmp).isNull(), F.lit(-1))
+                             .otherwise(F.col(f"{out}__found").cast("int")))
+            .drop(tmp, f"{out}__found"))
+
+
 @dataclass(frozen=True)
 class Agg:
     """A running aggregate: ``kind`` is sum, max, min or last (non-NULL)."""
@@ -104,7 +152,7 @@ def add_buckets(df: DataFrame, order_col: str, n_buckets: int | None = None,
         n = n_buckets or default_buckets(df)
         src = bounds_from if bounds_from is not None else df
         bounds = range_bounds(src, bounds_col or order_col, n)
-    return df.withColumn(BUCKET, bucket_of(F.col(order_col), bounds))
+    return with_bucket(df, _key_of(df, order_col), bounds, BUCKET)
 
 
 def _agg_expr(kind: str, c: Column) -> Column:
@@ -269,11 +317,12 @@ def range_frame_sum(df: DataFrame, keys: Sequence[str], order_col: str, width: i
     keys = list(keys)
     n = n_buckets or default_buckets(df)
     bounds = range_bounds(df, order_col, n)
-    home = bucket_of(F.col(order_col), bounds)
-    reach = F.coalesce(bucket_of(F.col(order_col) + F.lit(width - 1), bounds), F.col("__home"))
-    copies = (df.withColumn("__home", home)
-              .withColumn(BUCKET, F.explode(F.sequence(F.col("__home"), F.greatest(reach, F.col("__home")))))
-              .withColumn(SEED, (F.col(BUCKET) == F.col("__home")).cast("int")))
+    ranged = with_bucket(df, F.col(order_col), bounds, "__home")
+    ranged = with_bucket(ranged, F.col(order_col) + F.lit(width - 1), bounds, "__reach")
+    reach = F.greatest(F.coalesce(F.col("__reach"), F.col("__home")), F.col("__home"))
+    copies = (ranged.withColumn(BUCKET, F.explode(F.sequence(F.col("__home"), reach)))
+              .withColumn(SEED, (F.col(BUCKET) == F.col("__home")).cast("int"))
+              .drop("__reach"))
     w = (Window.partitionBy(*keys, BUCKET).orderBy(F.col(order_col))
          .rangeBetween(-(width - 1), 0))
     out = copies.select("*", *[F.sum(F.col(src)).over(w).alias(name) for name, src in sums.items()])

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderly.operators.enrich import enrich_latest, latest_per_key
+from orderly.operators.ordered import Agg, running
 from orderly.plans.messages import CUSTOMERS_SQL, ORDERS_SQL
 from orderly.session import materialize, run_dir, spread
 from orderly.sources import messages as M
@@ -119,3 +120,25 @@ SELECT o.customer_id, count(*) AS n_orders, sum(amount) AS total_amount,
        sum(CASE WHEN f.first IS NULL OR f.first > o.seq THEN 1 ELSE 0 END) AS n_pending
 FROM o LEFT JOIN f ON o.customer_id = f.customer_id GROUP BY o.customer_id
 """
+
+
+def customer_profile_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every valid customer record with the arrival range in which it was current.
+
+    ``valid_to_seq`` is the ``seq`` of the customer's next valid record, NULL
+    for the latest: the history the enrichment reads from, one version per
+    record.  The next ``seq`` is a running minimum over later arrivals,
+    folded over ``seq`` ranges.
+    """
+    customers = M.decode_customer_updates(spread(read_table(spark, tables_dir, "customer_messages"))).valid
+    nxt = running(customers.withColumn("__s", F.col("seq")), ["customer_id"], ["seq"],
+                  {"valid_to_seq": Agg("min", "__s")}, exclusive=True, descending=True)
+    return nxt.select("customer_id", "name", "email", "ts_ms", F.col("seq").alias("valid_from_seq"),
+                      "valid_to_seq")
+
+
+CUSTOMER_PROFILE_HISTORY_SQL = f"""
+SELECT customer_id, name, email, ts_ms, seq AS valid_from_seq,
+       lead(seq) OVER (PARTITION BY customer_id ORDER BY seq) AS valid_to_seq
+FROM ({CUSTOMERS_SQL})
+"""

@@ -9,6 +9,7 @@ repeats and NULL amounts; all rows count.  Row frames order by
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderly.operators import rolling
 from orderly.sources.tables import read_table
@@ -87,3 +88,26 @@ SELECT *, sum(daily_sales) OVER (PARTITION BY store_id ORDER BY sale_date
                                  RANGE BETWEEN INTERVAL 29 DAYS PRECEDING AND CURRENT ROW) AS rolling_sum
 FROM store_daily_sales
 """
+
+
+def store_missing_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per store, the calendar dates between its first and last stored day that have no row.
+
+    Each store's span is generated from its own first and last date (at
+    most the calendar between them), and the stored days are removed with
+    an anti-join on ``(store_id, date)``.
+    """
+    df = sales(spark, tables_dir)
+    spans = df.groupBy("store_id").agg(F.min("sale_date").alias("__a"), F.max("sale_date").alias("__b"))
+    days = spans.select("store_id", F.explode(F.sequence("__a", "__b", F.expr("INTERVAL 1 DAY")))
+                        .alias("missing_date"))
+    stored = df.select("store_id", F.col("sale_date").alias("missing_date")).distinct()
+    return days.join(stored, ["store_id", "missing_date"], "left_anti")
+
+
+STORE_MISSING_DAYS_SQL = """
+WITH spans AS (SELECT store_id, min(sale_date) AS a, max(sale_date) AS b FROM store_daily_sales GROUP BY 1)
+SELECT s.store_id, CAST(d AS DATE) AS missing_date
+FROM spans s, generate_series(s.a, s.b, INTERVAL 1 DAY) g(d)
+WHERE NOT EXISTS (SELECT 1 FROM store_daily_sales x WHERE x.store_id = s.store_id AND x.sale_date = CAST(d AS DATE))
+"""

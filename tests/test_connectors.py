@@ -52,3 +52,32 @@ def test_jdbc_append_and_atomic_load(spark, derby_url):
     assert back.count() == 4
     sink_jdbc_all_or_nothing(df.where(F.col("id") == 1), derby_url, "LOADED", cols, "LOADED_STAGE", props)
     assert spark.read.jdbc(derby_url, "LOADED", properties=props).count() == 5
+
+
+def test_snapshot_partition_overwrite_replaces_only_written_dates(spark, tmp_path):
+    from datetime import date
+
+    from orderly.sources.sinks import sink_snapshot_partitions
+
+    path = str(tmp_path / "snaps")
+    first = spark.createDataFrame([(date(2023, 1, 1), "a", 1), (date(2023, 1, 2), "a", 2)],
+                                  "snapshot_date date, repo string, stars long")
+    sink_snapshot_partitions(first, path)
+    # the partly filled day is rewritten with its old and new rows together
+    day2 = spark.createDataFrame([(date(2023, 1, 2), "a", 2), (date(2023, 1, 2), "b", 5)],
+                                 "snapshot_date date, repo string, stars long")
+    sink_snapshot_partitions(day2, path)
+    got = sorted((r.snapshot_date.day, r.repo, r.stars) for r in spark.read.parquet(path).collect())
+    assert got == [(1, "a", 1), (2, "a", 2), (2, "b", 5)]
+
+
+def test_top_k_results_come_sorted(spark, data_root):
+    from orderly.plans import salaries, text
+    from tests.helpers import duck_rows, norm_rows
+
+    d = os.path.join(data_root, "odd")
+    got = [tuple(r) for r in salaries.top_paid_employees(spark, d).collect()]
+    want = duck_rows(salaries.TOP_PAID_EMPLOYEES_SQL, d, {"employees"})
+    assert [norm_rows([g]) for g in got] == [norm_rows([w]) for w in want]
+    words = [tuple(r) for r in text.top_words(spark, d).collect()]
+    assert words == duck_rows(text.TOP_WORDS_SQL, d, {"log_lines"})

@@ -101,6 +101,7 @@ CASES = {
     "order_enrichment_by_event_time": (O.order_enrichment_by_event_time, O.ORDER_ENRICHMENT_BY_EVENT_TIME_SQL),
     "customer_latest_profile": (O.customer_latest_profile, O.CUSTOMER_LATEST_PROFILE_SQL),
     "customer_order_totals": (O.customer_order_totals, O.CUSTOMER_ORDER_TOTALS_SQL),
+    "customer_profile_history": (O.customer_profile_history, O.CUSTOMER_PROFILE_HISTORY_SQL),
 }
 
 

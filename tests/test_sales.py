@@ -14,6 +14,7 @@ JOBS = {
     "rolling_sales_30_rows": (S.rolling_sales_30_rows, S.ROLLING_SALES_30_ROWS_SQL),
     "rolling_sales_30_days": (S.rolling_sales_30_days, S.ROLLING_SALES_30_DAYS_SQL),
     "rolling_sales_30_days_per_store": (S.rolling_sales_30_days_per_store, S.ROLLING_SALES_30_DAYS_PER_STORE_SQL),
+    "store_missing_days": (S.store_missing_days, S.STORE_MISSING_DAYS_SQL),
 }
 
 # Gaps, a repeated date and a NULL amount.
