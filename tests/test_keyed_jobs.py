@@ -25,6 +25,7 @@ def _messages(rows):
 
 
 def _ev(user, ts):
+    # made-up user events for the test
     return json.dumps({"userId": user, "eventType": "click", "timestamp": ts})
 
 
@@ -56,6 +57,7 @@ def test_sessions_exact_gap_and_late_event(spark):
 
 
 def test_enrichment_fixture(spark):
+    # made-up orders and customer records (names and e-mail addresses are invented)
     def order(o, c, t):
         return json.dumps({"orderId": o, "customerId": c, "amount": 1.5, "timestamp": t})
 

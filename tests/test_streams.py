@@ -141,6 +141,7 @@ def test_session_timeout_fires_when_event_time_passes(spark):
     from datetime import datetime
 
     def msg(seq, user, ts):
+        # made-up user events for the test
         return (seq, 0, seq, datetime(2024, 1, 1), None,
                 json.dumps({"userId": user, "eventType": "click", "timestamp": base + ts}))
 
