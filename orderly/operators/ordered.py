@@ -16,7 +16,8 @@ range needs from earlier ranges is brought in as a few extra rows:
   ranges and injected as one *seed* row ahead of the range's own rows.
 * ``with_previous_rows``: the ``n`` rows before each row (for ``lag`` and
   for ROWS frames).  Each range receives a *halo* of the last ``n`` rows of
-  its key from earlier ranges.
+  its key from earlier ranges; ``with_halo`` returns the rows with their
+  halos for callers that run their own window over them.
 * ``range_frame_sum``: RANGE frames over a numeric order column; each row
   is copied into the later ranges that its frame reaches.
 
@@ -60,15 +61,17 @@ def _key_of(df: DataFrame, col: str) -> Column:
     return numeric_key(F.col(col), df.schema[col].dataType)
 
 
-def range_bounds(df: DataFrame, col: str, n_buckets: int, accuracy: int = 10000) -> list:
+def range_bounds(df: DataFrame, col: str, n_buckets: int, accuracy: int | None = None) -> list:
     """Approximate quantile bounds of ``col`` (as a number) cutting it into ``n_buckets`` ranges.
 
     One aggregate pass over a single column; only ``n_buckets - 1`` values reach
-    the driver.  Duplicate bounds are removed, so a column with few distinct
-    values gets fewer ranges.
+    the driver.  The sketch accuracy grows with the number of ranges so that
+    their sizes stay even.  Duplicate bounds are removed, so a column with few
+    distinct values gets fewer ranges.
     """
     if n_buckets <= 1:
         return []
+    accuracy = accuracy or max(10000, 10 * n_buckets)
     probs = [i / n_buckets for i in range(1, n_buckets)]
     row = df.select(F.percentile_approx(_key_of(df, col), probs, accuracy).alias("q")).first()
     qs = row["q"] if row is not None else None
