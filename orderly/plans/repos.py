@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from orderly.operators import backfill as B
 from orderly.operators.ordered import with_previous_rows
 from orderly.session import run_dir
+from orderly.sources.sinks import sink_snapshot_partitions
 from orderly.sources.tables import read_table, table_path
 
 START, END = date(2023, 1, 1), date(2023, 12, 31)
@@ -71,10 +72,9 @@ def repo_stats_backfill(spark: SparkSession, tables_dir: str, target_path: str |
     new = missing.join(cur, "repo_id").select(*SNAPSHOT_COLS)
     # Materialise once: the rows written and the rows returned are the same.
     staged = run_dir(spark, "repo_snapshots_new")
-    new.write.mode("overwrite").parquet(staged)
+    new.write.mode("errorifexists").parquet(staged)
     written = spark.read.parquet(staged)
-    # One file per date partition: rows are grouped by date before the write.
-    written.repartition("snapshot_date").write.mode("append").partitionBy("snapshot_date").parquet(target)
+    sink_snapshot_partitions(written, target, "snapshot_date")
     return written.select(*SNAPSHOT_COLS)
 
 

@@ -66,7 +66,7 @@ def materialize(df: DataFrame, job: str) -> DataFrame:
     redo it.
     """
     path = run_dir(df.sparkSession, job)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

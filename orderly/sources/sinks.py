@@ -22,19 +22,17 @@ def format_pairs(df: DataFrame, key: str, count: str) -> DataFrame:
 
 
 def sink_text(lines: DataFrame, path: str) -> str:
-    """Write a single string column as text files in a folder."""
-    lines.write.mode("overwrite").text(path)
+    """Write a single string column as text files into a new folder (an existing one is an error)."""
+    lines.write.mode("errorifexists").text(path)
     return path
 
 
 def sink_snapshot_partitions(df: DataFrame, path: str, by: str = "snapshot_date") -> str:
-    """Add rows to a table partitioned by ``by``, replacing only the partitions written.
+    """Append rows to a table partitioned by ``by``; rows already stored are never rewritten.
 
-    Callers pass every row a touched partition must keep (old and new), since a
-    dynamic overwrite replaces the whole partition.
+    Rows are grouped by partition value first, so each partition gets one new file.
     """
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(by).parquet(path))
+    df.repartition(by).write.mode("append").partitionBy(by).parquet(path)
     return path
 
 
@@ -53,12 +51,13 @@ def sink_jdbc_all_or_nothing(df: DataFrame, url: str, table: str, columns: Seque
                              properties: dict[str, str] | None = None) -> None:
     """Load ``columns`` of ``df`` into ``table`` completely or not at all.
 
-    The rows go to the ``staging`` table first (replaced on every call, by
-    the executors); one ``INSERT ... SELECT`` then moves them in a single
-    database transaction.  Only that statement runs on the driver.
+    The executors write the rows into a new ``staging`` table (an existing
+    one is an error); one ``INSERT ... SELECT`` then moves them in a single
+    database transaction, and the staging table made here is dropped.  Only
+    those statements run on the driver.
     """
     props = properties or {}
-    (df.select(*columns).write.mode("overwrite").jdbc(url, staging, properties=props))
+    (df.select(*columns).write.mode("errorifexists").jdbc(url, staging, properties=props))
     jvm = df.sparkSession.sparkContext._jvm
     info = jvm.java.util.Properties()
     for k, v in props.items():
@@ -72,6 +71,8 @@ def sink_jdbc_all_or_nothing(df: DataFrame, url: str, table: str, columns: Seque
         stmt = conn.createStatement()
         stmt.executeUpdate(f"INSERT INTO {table} ({cols}) SELECT {cols} FROM {staging}")
         conn.commit()
+        stmt.executeUpdate(f"DROP TABLE {staging}")
+        conn.commit()
     except Exception:
         conn.rollback()
         raise

@@ -1,8 +1,9 @@
 """A table kept as numbered versions in one folder, for merges without a table format.
 
-Each merge writes ``<path>/v=<n>`` in full and readers take the highest
-complete version (one holding ``_SUCCESS``), so a failed write never
-replaces the table and a retried merge is harmless.
+Each merge writes ``<path>/v=<n>`` in full, always into a version folder
+that does not exist yet, and readers take the highest complete version (one
+holding ``_SUCCESS``), so a failed write never replaces the table, nothing
+is ever deleted, and a retried merge is harmless.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ class VersionedTable:
         p = jvm.org.apache.hadoop.fs.Path(self.path)
         return p.getFileSystem(conf), p, jvm
 
-    def versions(self) -> list[int]:
+    def versions(self, complete_only: bool = True) -> list[int]:
         fs, p, jvm = self._fs()
         if not fs.exists(p):
             return []
@@ -29,7 +30,7 @@ class VersionedTable:
         for st in fs.listStatus(p):
             name = st.getPath().getName()
             if name.startswith("v=") and name[2:].isdigit():
-                if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+                if not complete_only or fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
                     out.append(int(name[2:]))
         return sorted(out)
 
@@ -38,7 +39,8 @@ class VersionedTable:
         return self.spark.read.parquet(f"{self.path}/v={v[-1]}") if v else None
 
     def write(self, df: DataFrame) -> DataFrame:
-        v = self.versions()
+        # Past every folder, complete or not, so no earlier attempt is touched.
+        v = self.versions(complete_only=False)
         nxt = (v[-1] + 1) if v else 1
-        df.write.mode("overwrite").parquet(f"{self.path}/v={nxt}")
+        df.write.mode("errorifexists").parquet(f"{self.path}/v={nxt}")
         return self.spark.read.parquet(f"{self.path}/v={nxt}")

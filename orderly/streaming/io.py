@@ -79,6 +79,8 @@ def run_changelog(df: DataFrame, path: str, checkpoint: str, output_mode: str =
     """Write each micro-batch of an aggregating stream to ``<path>/batch_id=<n>``."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        # A replayed batch (after a failure) replaces its own earlier attempt,
+        # which is what makes the changelog exactly-once.
         batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
     q = (df.writeStream.outputMode(output_mode).foreachBatch(write_batch)

@@ -52,9 +52,12 @@ def test_jdbc_append_and_atomic_load(spark, derby_url):
     assert back.count() == 4
     sink_jdbc_all_or_nothing(df.where(F.col("id") == 1), derby_url, "LOADED", cols, "LOADED_STAGE", props)
     assert spark.read.jdbc(derby_url, "LOADED", properties=props).count() == 5
+    # the staging table made by the load is gone, so a second load works too
+    sink_jdbc_all_or_nothing(df.where(F.col("id") == 1), derby_url, "LOADED", cols, "LOADED_STAGE", props)
+    assert spark.read.jdbc(derby_url, "LOADED", properties=props).count() == 6
 
 
-def test_snapshot_partition_overwrite_replaces_only_written_dates(spark, tmp_path):
+def test_snapshot_partitions_keep_stored_rows(spark, tmp_path):
     from datetime import date
 
     from orderly.sources.sinks import sink_snapshot_partitions
@@ -63,10 +66,9 @@ def test_snapshot_partition_overwrite_replaces_only_written_dates(spark, tmp_pat
     first = spark.createDataFrame([(date(2023, 1, 1), "a", 1), (date(2023, 1, 2), "a", 2)],
                                   "snapshot_date date, repo string, stars long")
     sink_snapshot_partitions(first, path)
-    # the partly filled day is rewritten with its old and new rows together
-    day2 = spark.createDataFrame([(date(2023, 1, 2), "a", 2), (date(2023, 1, 2), "b", 5)],
-                                 "snapshot_date date, repo string, stars long")
-    sink_snapshot_partitions(day2, path)
+    # a partly filled day gets its missing row; the stored one stays as it is
+    sink_snapshot_partitions(spark.createDataFrame([(date(2023, 1, 2), "b", 5)],
+                                                   "snapshot_date date, repo string, stars long"), path)
     got = sorted((r.snapshot_date.day, r.repo, r.stars) for r in spark.read.parquet(path).collect())
     assert got == [(1, "a", 1), (2, "a", 2), (2, "b", 5)]
 
