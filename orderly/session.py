@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,19 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Read from ``spark.checkpoint.dir``, which a cluster points at shared
-    storage.  Only when it is unset (a bare local session) a folder under the
-    system temporary directory is created and registered.
+    Read from ``spark.checkpoint.dir``, or else from the checkpoint folder set
+    on the context.  The executors write there, so it must be storage that all
+    of them share; without one, the job stops here instead of losing files on
+    single machines.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        import tempfile
-
-        path = tempfile.mkdtemp(prefix="orderly-")
-        spark.conf.set("spark.checkpoint.dir", path)
-        spark.sparkContext.setCheckpointDir(path)
+        raise ValueError("No shared work folder: set spark.checkpoint.dir to a folder that the driver and all "
+                         "executors can write, when the session is built")
     return path.rstrip("/")
 
 
@@ -46,7 +43,11 @@ def recommended_conf() -> dict[str, str]:
 
 def local_session(cores: int = 8, shuffle_partitions: int | None = None,
                   app: str = "orderly") -> SparkSession:
-    """A local session with the recommended settings, for tests and trials."""
+    """A local session with the recommended settings, for tests and trials.
+
+    All its tasks run on this machine, so a new temporary folder serves as the
+    shared work folder where none is configured.
+    """
     b = SparkSession.builder.master(f"local[{cores}]").appName(app)
     for k, v in recommended_conf().items():
         b = b.config(k, v)
@@ -54,6 +55,8 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None,
     b = b.config("spark.driver.memory", os.environ.get("ORDERLY_DRIVER_MEMORY", "8g"))
     spark = b.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
+    if not spark.conf.get("spark.checkpoint.dir", None) and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="orderly-"))
     return spark
 
 
