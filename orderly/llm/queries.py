@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderly.llm import exact, packing, quality, sequences
+from orderly.llm import exact, mixing, packing, quality, sequences
 from orderly.llm.tokens import default_tokenizer
 from orderly.sources.tables import read_table
 
@@ -18,6 +18,19 @@ def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exact.exact_copies(read_table(spark, tables_dir, "documents"))
 
 
+#: How documents are grouped for mixing, and the weights of the groups; groups without one weigh 1.
+MIX_LEVELS = {"domain": "CASE WHEN length(text) < 1000 THEN 'notes' WHEN length(text) < 10000 THEN 'articles' ELSE 'books' END",
+              "lang": "lang", "source": "source"}
+MIX_WEIGHTS = {("notes",): 1.0, ("articles",): 5.0, ("books",): 4.0} | {
+    (domain, lang): weight for domain in ("notes", "articles", "books") for lang, weight in (("en", 6.0), ("de", 1.5), ("fr", 1.5), ("es", 1.0))}
+
+
+def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents, and how often, make up a corpus of the same size with the target weights."""
+    docs = read_table(spark, tables_dir, "documents")
+    return mixing.mix(docs, MIX_LEVELS, MIX_WEIGHTS, epoch="epoch").select("doc_id", "lang", "source", "epoch")
+
+
 def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where every piece of every document lies in sequences of 1,024 tokens, with a checksum of its ids."""
     pieces = packing.pack(read_table(spark, tables_dir, "documents"), default_tokenizer())

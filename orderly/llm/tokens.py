@@ -26,6 +26,16 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def byte_letters() -> dict[int, str]:
+    """The letter that stands for each byte in a byte-level vocabulary: printable ones for themselves, the rest from 256 on."""
+    plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    rest = iter(range(256, 512))
+    return {b: chr(b if b in plain else next(rest)) for b in range(256)}
+
+
+LETTERS = byte_letters()
+
+
 class Encoder(dict):
     """Piece -> bytes of its ids; calling it encodes a text."""
 
@@ -35,14 +45,20 @@ class Encoder(dict):
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # in a text, their names are ordinary text
+        self.merge = self.tokenizer.model.tokenize
         self.by_piece = str(self.tokenizer.pre_tokenizer).startswith("ByteLevel") and self.tokenizer.normalizer is None
 
     def ids(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def __missing__(self, piece: str) -> bytes:
-        cut = TAIL.fullmatch(piece) if self.by_piece else None
-        ids = self[cut[1]] + self[cut[2]] if cut else self.ids(piece)
+        if piece.removeprefix(" ").isalpha():  # a single word, which needs only the model's merges
+            word = piece.encode().decode("latin-1").translate(LETTERS)
+            ids = array("I", [t.id for t in self.merge(word)]).tobytes()
+        elif cut := TAIL.fullmatch(piece):
+            ids = self[cut[1]] + self[cut[2]]
+        else:
+            ids = self.ids(piece)
         if len(piece) <= LONGEST:
             self[piece] = ids
         return ids
