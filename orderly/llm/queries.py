@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderly.llm import exact, mixing, packing, quality, sequences
+from orderly.llm import exact, jaccard, mixing, packing, quality, sequences
 from orderly.llm.tokens import default_tokenizer
 from orderly.sources.tables import read_table
 
@@ -18,6 +18,11 @@ def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exact.exact_copies(read_table(spark, tables_dir, "documents"))
 
 
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The class of near copies that each document belongs to, and how many documents are similar to it."""
+    return jaccard.near_copies(read_table(spark, tables_dir, "documents"))
+
+
 #: How documents are grouped for mixing, and the weights of the groups; groups without one weigh 1.
 MIX_LEVELS = {"domain": "CASE WHEN length(text) < 1000 THEN 'notes' WHEN length(text) < 10000 THEN 'articles' ELSE 'books' END",
               "lang": "lang", "source": "source"}
