@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderly.llm import exact, jaccard, mixing, packing, quality, sequences
+from orderly.llm import exact, jaccard, mixing, packing, quality, repeats, sequences
 from orderly.llm.tokens import default_tokenizer
 from orderly.sources.tables import read_table
 
@@ -42,6 +42,12 @@ def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
+def without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document repeat passages of 20 words or more, and a checksum of the rest."""
+    left = repeats.remove_repeats(read_table(spark, tables_dir, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(F.encode("text", "UTF-8"), 256).alias("kept_sha256"))
+
+
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word, symbol and repetition counts of every document, and whether the quality rules keep it."""
     return quality.quality_report(read_table(spark, tables_dir, "documents")).drop("rejected_by")
