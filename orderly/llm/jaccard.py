@@ -31,6 +31,8 @@ from orderly.session import materialize
 
 #: Tokens sampled at a node, most levels of nodes, size up to which a node is a bucket, and documents in a block of a large one.
 SAMPLES, LEVELS, SMALL, BLOCK = 2, 4, 64, 1024
+#: A node with this share of the one above it is a bucket: its documents are alike, and more samples would hardly divide them.
+DENSE = 0.64
 
 
 def runs_for(recall: float, threshold: float) -> int:
@@ -80,23 +82,23 @@ def signatures(docs: DataFrame, size: int, picks: int, id: str, text: str) -> Da
         run, "id long, n long, d1 long, d2 long, picks array<long>")
 
 
-def buckets(sets: DataFrame, runs: int, threshold: float) -> DataFrame:
+def buckets(sets: DataFrame, runs: int) -> DataFrame:
     """``id``, ``bucket`` and its ``size``: the ends of the recursion that hold two sets or more."""
     nodes = sets.select("id", "picks", F.explode(F.sequence(F.lit(0), F.lit(runs - 1))).alias("run")).select(
-        "id", "picks", "run", F.col("run").cast("long").alias("node"), F.lit(None).cast("long").alias("parent"))
+        "*", F.col("run").cast("long").alias("node"), F.lit(None).cast("long").alias("parent"))
     ends = []
     for level in range(LEVELS):
         pick = F.explode(F.expr(f"""transform(slice(picks, {SAMPLES} * ({LEVELS} * run + {level}) + 1, {SAMPLES}),
                                               (token, k) -> xxhash64(node, {level}, k, token))"""))
-        split = nodes.select("id", "picks", "run", pick.alias("node"), "parent")
+        split = materialize(nodes.select("id", "run", pick.alias("node"), "parent"), "join-picks")
         size = materialize(split.groupBy("node").agg(F.count("*").alias("size")).where("size > 1"), "join-nodes")
-        split = split.join(size, "node")
-        end = F.lit(level == LEVELS - 1) | (F.col("size") <= SMALL) | F.coalesce(F.col("size") >= threshold * F.col("parent"), F.lit(False))
-        split = materialize(split.withColumn("ends", end), "join-split")
+        end = F.lit(level == LEVELS - 1) | (F.col("size") <= SMALL) | F.coalesce(F.col("size") >= DENSE * F.col("parent"), F.lit(False))
+        split = materialize(split.join(size, "node").withColumn("ends", end), "join-split")
         ends.append(split.where("ends").select("id", F.col("node").alias("bucket"), "size"))
-        nodes = split.where("not ends").select("id", "picks", "run", "node", F.col("size").alias("parent"))
+        nodes = split.where("not ends").select("id", "run", "node", F.col("size").alias("parent"))
         if nodes.isEmpty():
             break
+        nodes = nodes.join(sets, "id")
     found = ends[0]
     for more in ends[1:]:
         found = found.unionAll(more)
@@ -164,7 +166,7 @@ def near_copies(docs: DataFrame, threshold: float = 0.8, size: int = 5, recall:
     every = materialize(signatures(docs, size, runs * LEVELS * SAMPLES, id, text), "join-signatures")
     sets = materialize(every.groupBy("n", "d1", "d2").agg(F.min("id").alias("rep"), F.count("*").alias("copies"), F.first("picks").alias("picks")),
                        "join-sets")
-    found = materialize(buckets(sets.select(F.col("rep").alias("id"), "picks"), runs, threshold), "join-found")
+    found = materialize(buckets(sets.select(F.col("rep").alias("id"), "picks"), runs), "join-found")
 
     members = found.groupBy("id").agg(F.collect_list(F.struct("bucket", "size")).alias("own")).join(
         sets.select(F.col("rep").alias("id"), "copies"), "id")
