@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 
 SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 #: Text bytes worked on at a time; a longer text is worked on alone and whole.
-PIECE = 4 << 20
+PIECE = 2 << 20
 
 _BYTES, _WORDS = 0x9E3779B97F4A7C15, 0xD1342543DE82EF95  # odd bases of the running sums
 
@@ -35,17 +35,22 @@ _FOLDED = _CODE.copy()
 _FOLDED[65:91] = _CODE[97:123]
 
 
-@lru_cache(maxsize=8)
-def _powers(base: int, bits: int) -> tuple[np.ndarray, np.ndarray]:
+@lru_cache(maxsize=2)
+def _table(base: int, bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd base modulo 2**64, and those of its inverse."""
     steps = np.repeat(np.array([[base], [pow(base, -1, 1 << 64)]], np.uint64), 1 << bits, axis=1)
     steps[:, 0] = 1
     return tuple(np.cumprod(steps, axis=1, dtype=np.uint64))
 
 
+def _powers(base: int, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """At least n + 1 powers; texts of usual size share one table."""
+    return _table(base, max(PIECE.bit_length(), n.bit_length()))
+
+
 def _running(values: np.ndarray, base: int) -> tuple[np.ndarray, np.ndarray]:
     """Sums before each position of value times power, and the factors that move a difference to position 0."""
-    up, down = _powers(base, max(10, len(values).bit_length()))
+    up, down = _powers(base, len(values))
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * up[: len(values)], out=sums[1:])
     return sums, down
