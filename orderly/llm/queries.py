@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderly.llm import exact, jaccard, mixing, packing, quality, repeats, sequences
+from orderly.llm import chat, exact, html, jaccard, mixing, packing, quality, repeats, secrets, sequences
 from orderly.llm.tokens import default_tokenizer
 from orderly.sources.tables import read_table
 
@@ -57,3 +57,23 @@ def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all documents as token sequences in Arrow files, and read every document's ids back."""
     files = sequences.write_sequences(read_table(spark, tables_dir, "documents"), default_tokenizer())
     return sequences.read_documents(files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    texts = html.extract_text(read_table(spark, tables_dir, "pages"))
+    return texts.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in every document: counts by pattern, a checksum of their places, and all places."""
+    found = secrets.find_secrets(read_table(spark, tables_dir, "documents"))
+    listed = "array_join(transform({}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+    counts = [F.expr(f"cast(size(filter(spans, s -> s.kind = '{k}')) as long)").alias(f"n_{k}") for k in ("assign", "access", "hex")]
+    base = F.expr(listed.format("filter(spans, s -> s.kind <> 'literal')"))
+    return found.select("doc_id", *counts, F.sha2(F.encode(base, "UTF-8"), 256).alias("base_sha256"), F.expr(listed.format("spans")).alias("spans"))
+
+
+def chat_turns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every conversation as turns in canonical form, with roles recovered where they are missing."""
+    return chat.format_chats(read_table(spark, tables_dir, "conversations"))
