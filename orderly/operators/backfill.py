@@ -42,7 +42,7 @@ def current_numbers(responses: DataFrame, key: str = "repo_id") -> DataFrame:
     ``fetched_at``, ties by the largest ``response_id``.  Returns ``key,
     stars, forks, open_issues, last_updated, fetched_at``.
     """
-    t = F.trim(F.col("body"))
+    t = F.trim(F.col("body"), F.lit(" \t\r\n"))
     parsed = once(responses.select(key, "response_id", "fetched_at", "status", "body"),
                   F.when(t.startswith("{") & t.endswith("}"), F.from_json("body", REPO_SCHEMA)), "j")
     good = parsed.where((F.col("status") == 200) & F.col("j.stargazers_count").isNotNull()

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,43 +26,15 @@ def top_words(counts: DataFrame, k: int = 100) -> DataFrame:
     return counts.orderBy(F.col("n").desc(), F.col("word").asc()).limit(k)
 
 
-def _prune(counts: pd.Series, capacity: int) -> pd.Series:
-    """Misra-Gries pruning: subtract the (capacity+1)-th largest count, keep positives."""
-    if len(counts) <= capacity:
-        return counts
-    cut = counts.nlargest(capacity + 1).iloc[-1]
-    kept = counts[counts > cut] - cut
-    return kept
-
-
 def heavy_hitters(lines: DataFrame, k: int = 100, epsilon: float = 0.001, value: str = "value") -> DataFrame:
     """Estimated top-``k`` tokens with each count within ``epsilon * N`` of the truth.
 
-    Each partition reduces its own exact counts to at most ``1/epsilon``
-    Misra-Gries counters; only those counters are shuffled and merged, and
-    the merged summary is pruned once more.  Estimates never exceed the true
-    count and fall short by at most ``N / (capacity + 1)``.  A token whose
-    count exceeds the ``k``-th highest by more than ``2 * epsilon * N`` is
-    always returned.  Returns ``word``, ``n_estimate``.
+    Each task keeps a sketch of the most frequent items, and only sketches are
+    shuffled and merged.  One that tracks m items is off by at most 3.5 / m of
+    all tokens.  A token whose count exceeds the ``k``-th highest by more than
+    ``2 * epsilon * N`` is always returned.  Returns ``word``, ``n_estimate``.
     """
-    capacity = int(math.ceil(1.0 / epsilon))
     words = lines.select(F.explode(space_tokens(F.col(value))).alias("word"))
-
-    def summarize(batches):
-        acc: pd.Series | None = None
-        for b in batches:
-            c = b["word"].value_counts(sort=False)
-            acc = c if acc is None else acc.add(c, fill_value=0)
-            if len(acc) > 8 * capacity:
-                acc = _prune(acc, capacity)
-        if acc is not None and len(acc):
-            acc = _prune(acc, capacity)
-            yield pd.DataFrame({"word": acc.index.astype(object), "n": acc.values.astype("int64")})
-
-    partial = words.mapInPandas(summarize, "word string, n long")
-    merged = partial.groupBy("word").agg(F.sum("n").alias("n"))
-    # The (capacity+1)-th largest merged counter, a bounded top-k.
-    cut_rows = merged.orderBy(F.col("n").desc()).limit(capacity + 1).collect()
-    cut = cut_rows[-1]["n"] if len(cut_rows) > capacity else 0
-    pruned = merged.where(F.col("n") > cut).select("word", (F.col("n") - cut).alias("n_estimate"))
-    return pruned.orderBy(F.col("n_estimate").desc(), F.col("word").asc()).limit(k)
+    tracked = max(k, math.ceil(4 / epsilon))
+    top = words.select(F.expr(f"approx_top_k(word, {k}, {tracked})").alias("top"))
+    return top.select(F.inline("top")).toDF("word", "n_estimate")

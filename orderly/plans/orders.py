@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderly.operators.enrich import enrich_latest, latest_per_key
 from orderly.operators.ordered import Agg, running
 from orderly.plans.messages import CUSTOMERS_SQL, ORDERS_SQL
-from orderly.session import materialize, run_dir, spread
+from orderly.session import materialize, run_dir
 from orderly.sources import messages as M
 from orderly.sources.sinks import write_quarantine
 from orderly.sources.tables import read_table
@@ -18,8 +18,8 @@ ENRICHED = ["seq", "order_id", "customer_id", "amount", "status", "name", "email
 
 
 def _inputs(spark: SparkSession, tables_dir: str):
-    orders = M.decode_orders(spread(read_table(spark, tables_dir, "order_messages"))).valid
-    customers = M.decode_customer_updates(spread(read_table(spark, tables_dir, "customer_messages"))).valid
+    orders = M.decode_orders(read_table(spark, tables_dir, "order_messages")).valid
+    customers = M.decode_customer_updates(read_table(spark, tables_dir, "customer_messages")).valid
     return orders, customers
 
 
@@ -106,7 +106,8 @@ def customer_order_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     as-of join.
     """
     orders, customers = _inputs(spark, tables_dir)
-    first = customers.groupBy("customer_id").agg(F.min("seq").alias("__first"))
+    # Stored, so that Spark can split the orders of a very large customer in the join.
+    first = materialize(customers.groupBy("customer_id").agg(F.min("seq").alias("__first")), "first_records")
     j = orders.join(first, "customer_id", "left")
     pending = F.col("__first").isNull() | (F.col("__first") > F.col("seq"))
     return j.groupBy("customer_id").agg(
@@ -130,7 +131,7 @@ def customer_profile_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     record.  The next ``seq`` is a running minimum over later arrivals,
     folded over ``seq`` ranges.
     """
-    customers = M.decode_customer_updates(spread(read_table(spark, tables_dir, "customer_messages"))).valid
+    customers = M.decode_customer_updates(read_table(spark, tables_dir, "customer_messages")).valid
     nxt = running(customers.withColumn("__s", F.col("seq")), ["customer_id"], ["seq"],
                   {"valid_to_seq": Agg("min", "__s")}, exclusive=True, descending=True)
     return nxt.select("customer_id", "name", "email", "ts_ms", F.col("seq").alias("valid_from_seq"),

@@ -71,7 +71,7 @@ def user_session_tracking(spark: SparkSession, tables_dir: str, work: str | None
 
 
 def user_session_timeout(spark: SparkSession, tables_dir: str, work: str | None = None, gap_ms: int = GAP_MS,
-                         delay: str = "10 minutes", max_files_per_trigger: int | None = None) -> DataFrame:
+                         delay: str = "3 days", max_files_per_trigger: int | None = None) -> DataFrame:
     """Session tracking that also closes idle sessions with 'timeout' once event time passes them.
 
     Events later than the watermark ``delay`` are dropped by the timeout
@@ -110,6 +110,7 @@ def raw_message_ingest(spark: SparkSession, tables_dir: str, work: str | None =
     allm = streams[0]
     for s in streams[1:]:
         allm = allm.unionByName(s)
+    allm = allm.repartition("ingest_date", "part_no")  # few files for each date
     run_append(allm, f"{base}/raw", f"{base}/_checkpoints/raw", partition_by=["ingest_date"])
     return spark.read.parquet(f"{base}/raw").select(
         "topic", "seq", "part_no", "msg_offset", "msg_time", "msg_key", "value", "ingest_date")

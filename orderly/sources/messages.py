@@ -26,13 +26,13 @@ from pyspark.sql import functions as F
 from orderly.functions.time import millis_to_timestamp
 
 # A decimal number, optionally signed, with an optional exponent, or NaN / Infinity.
-DOUBLE_TEXT = r"^[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)$"
+DOUBLE_TEXT = r"^[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)\z"
 # An optionally signed integer of digits only.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
-USER_EVENT_SCHEMA = "userId string, eventType string, timestamp long"
-ORDER_SCHEMA = "orderId string, customerId string, amount double, timestamp long"
-CUSTOMER_SCHEMA = "customerId string, name string, email string, timestamp long"
+USER_EVENT_FIELDS = {"userId": "string", "eventType": "string", "timestamp": "long"}
+ORDER_FIELDS = {"orderId": "string", "customerId": "string", "amount": "double", "timestamp": "long"}
+CUSTOMER_FIELDS = {"customerId": "string", "name": "string", "email": "string", "timestamp": "long"}
 
 
 class Decoded(NamedTuple):
@@ -91,14 +91,21 @@ def decode_sensor_readings(messages: DataFrame) -> Decoded:
         F.col("__r.t").alias("ts_ms")])
 
 
-def _json_object(value: Column, schema: str) -> Column:
-    return F.from_json(value, schema)
+def _json_object(value: Column, **fields: str) -> Column:
+    """The named fields of a payload that is one JSON object, each NULL unless it has the JSON type given for it.
 
+    The payload is parsed as the only element of an array, so that anything behind
+    the object makes it unparsable.  NULL if the payload is not one object.
+    """
+    parsed = F.try_parse_json(F.concat(F.lit('{"a":['), value, F.lit("]}")))
+    types = {"string": "STRING", "long": "BIGINT", "double": "(BIGINT|DOUBLE|FLOAT|DECIMAL.*)"}
+
+    def field(v: Column, name: str, kind: str) -> Column:
+        own = F.schema_of_variant(F.try_variant_get(v, f"$.a[0].{name}", "variant"))
+        return F.when(own.rlike(f"^{types[kind]}$"), F.try_variant_get(v, f"$.a[0].{name}", kind)).alias(name)
 
-def _looks_like_object(value: Column) -> Column:
-    """The payload text is one JSON object: it starts with ``{`` and ends with ``}``."""
-    t = F.trim(value)
-    return t.startswith("{") & t.endswith("}")
+    one = F.schema_of_variant(F.try_variant_get(parsed, "$.a[0]", "variant")).startswith("OBJECT") & F.try_variant_get(parsed, "$.a[1]", "variant").isNull()
+    return F.when(one, F.struct(*(field(parsed, name, kind) for name, kind in fields.items())))
 
 
 def _json_reason(parsed_ok: Column, required: list[tuple[Column, str]]) -> Column:
@@ -114,8 +121,8 @@ def _finite(c: Column) -> Column:
 
 def decode_user_events(messages: DataFrame) -> Decoded:
     """``seq, user_id, event_type, ts_ms, event_time`` from JSON user events."""
-    parsed = once(messages.select("seq", "value"), _json_object(F.col("value"), USER_EVENT_SCHEMA), "__j")
-    ok = F.col("__j").isNotNull() & _looks_like_object(F.col("value"))
+    parsed = once(messages.select("seq", "value"), _json_object(F.col("value"), **USER_EVENT_FIELDS), "__j")
+    ok = F.col("__j").isNotNull()
     reason = _json_reason(ok, [
         (F.col("__j.userId").isNotNull(), "userId"),
         (F.col("__j.eventType").isNotNull(), "eventType"),
@@ -128,8 +135,8 @@ def decode_user_events(messages: DataFrame) -> Decoded:
 
 def decode_orders(messages: DataFrame) -> Decoded:
     """``seq, order_id, customer_id, amount double, ts_ms`` from JSON orders."""
-    parsed = once(messages.select("seq", "value"), _json_object(F.col("value"), ORDER_SCHEMA), "__j")
-    ok = F.col("__j").isNotNull() & _looks_like_object(F.col("value"))
+    parsed = once(messages.select("seq", "value"), _json_object(F.col("value"), **ORDER_FIELDS), "__j")
+    ok = F.col("__j").isNotNull()
     reason = _json_reason(ok, [
         (F.col("__j.orderId").isNotNull(), "orderId"),
         (F.col("__j.customerId").isNotNull(), "customerId"),
@@ -143,8 +150,8 @@ def decode_orders(messages: DataFrame) -> Decoded:
 
 def decode_customer_updates(messages: DataFrame) -> Decoded:
     """``seq, customer_id, name, email, ts_ms`` from JSON customer records."""
-    parsed = once(messages.select("seq", "value"), _json_object(F.col("value"), CUSTOMER_SCHEMA), "__j")
-    ok = F.col("__j").isNotNull() & _looks_like_object(F.col("value"))
+    parsed = once(messages.select("seq", "value"), _json_object(F.col("value"), **CUSTOMER_FIELDS), "__j")
+    ok = F.col("__j").isNotNull()
     reason = _json_reason(ok, [
         (F.col("__j.customerId").isNotNull(), "customerId"),
         (F.col("__j.timestamp").isNotNull(), "timestamp"),

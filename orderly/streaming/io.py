@@ -34,14 +34,14 @@ def stream_table(spark: SparkSession, folder: str, name: str, schema: StructType
     """Stream the Parquet files named ``<name>.parquet`` or ``<name>/*.parquet`` in ``folder``.
 
     The schema is declared (given, or taken once from the table) as file
-    streams require.
+    streams require.  A missing table is an error.
     """
-    if schema is None:
-        schema = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet").schema
-    r = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    path = f"{folder.rstrip('/')}/{name}*.parquet"
+    found = spark.read.parquet(path).schema
+    r = spark.readStream.schema(found if schema is None else schema)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return r.parquet(folder)
+    return r.parquet(path)
 
 
 def kafka_envelope(kafka: DataFrame, seq_header: str = "seq") -> DataFrame:
