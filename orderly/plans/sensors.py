@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from orderly.operators.ordered import with_previous_rows
 from orderly.operators.rolling import rolling_mean_last_n
 from orderly.plans.messages import SENSOR_READINGS_SQL
 from orderly.session import materialize
@@ -43,3 +45,24 @@ SELECT seq, sensor_id, value, ts_ms, avg(value) OVER w AS average, count(value)
 FROM ({SENSOR_READINGS_SQL})
 WINDOW w AS (PARTITION BY sensor_id ORDER BY ts_ms, seq ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)
 """
+
+
+def sensor_gaps(spark: SparkSession, tables_dir: str, limit_minutes: int = 30) -> DataFrame:
+    """Readings that arrived more than ``limit_minutes`` after the same sensor's previous one."""
+    raw = read_table(spark, tables_dir, "sensor_messages")
+    arrived = raw.select("seq", F.col("msg_time").cast("timestamp").alias("arrived_at"))
+    readings = materialize(M.decode_sensor_readings(raw).valid.select("seq", "sensor_id").join(arrived, "seq"), "sensor_arrivals")
+    before = with_previous_rows(readings, ["sensor_id"], ["seq"], 1, ["seq", "arrived_at"], "previous")
+    gap = F.unix_micros("arrived_at") - F.unix_micros("previous_at")
+    return (before.select("seq", "sensor_id", "arrived_at", F.get("previous", 0)["seq"].alias("previous_seq"),
+                          F.get("previous", 0)["arrived_at"].alias("previous_at"))
+            .withColumn("gap_us", gap).where(F.col("gap_us") > limit_minutes * 60_000_000))
+
+
+SENSOR_GAPS_SQL = f"""
+SELECT *, epoch_us(arrived_at) - epoch_us(previous_at) AS gap_us FROM (
+  SELECT seq, sensor_id, msg_time AS arrived_at, lag(seq) OVER w AS previous_seq, lag(msg_time) OVER w AS previous_at
+  FROM ({SENSOR_READINGS_SQL}) JOIN (SELECT seq, msg_time FROM sensor_messages) USING (seq)
+  WINDOW w AS (PARTITION BY sensor_id ORDER BY seq))
+WHERE epoch_us(arrived_at) - epoch_us(previous_at) > 1800000000
+"""

@@ -100,3 +100,37 @@ SELECT user_id, count(*) AS n_sessions, sum(n) AS n_events, max(n) AS max_sessio
        sum(max_ts - min_ts) AS active_ms
 FROM s GROUP BY user_id
 """
+
+
+def session_purchase_funnel(spark: SparkSession, tables_dir: str, gap_ms: int = GAP_MS) -> DataFrame:
+    """Per day, sessions started and how many of them view, then add to the cart, then purchase.
+
+    Each step is the earliest one after the step before, so one aggregate per
+    step is enough.  The aggregates are stored before they are joined, which
+    lets Spark split the events of a very long session.
+    """
+    raw = read_table(spark, tables_dir, "user_event_messages")
+    events = materialize(M.decode_user_events(raw).valid.select("seq", "user_id", "event_type", "ts_ms"), "decoded/funnel_events")
+    session, at = ["user_id", "session_no"], F.struct("ts_ms", "seq")
+    numbered = materialize(Sx.number_sessions(events, "user_id", "ts_ms", ["ts_ms", "seq"], gap_ms), "funnel_sessions")
+    steps = materialize(numbered.groupBy(*session).agg(
+        F.min("ts_ms").alias("start"), F.min(F.when(F.col("event_type") == "view", at)).alias("viewed")), "funnel_viewed")
+    for before, event_type, step in (("viewed", "add_to_cart", "carted"), ("carted", "purchase", "purchased")):
+        later = numbered.where(F.col("event_type") == event_type).join(steps.select(*session, before), session).where(at > F.col(before))
+        steps = materialize(steps.join(later.groupBy(*session).agg(F.min(at).alias(step)), session, "left"), f"funnel_{step}")
+    return steps.groupBy(millis_to_timestamp(F.col("start")).cast("date").alias("session_date")).agg(
+        F.count("*").alias("n_sessions"), *(F.count(s).alias(f"n_{s}") for s in ("viewed", "carted", "purchased")))
+
+
+SESSION_PURCHASE_FUNNEL_SQL = f"""
+WITH e AS (SELECT *, ts_ms - lag(ts_ms) OVER (PARTITION BY user_id ORDER BY ts_ms, seq) AS gap FROM ({USER_EVENTS_SQL})),
+s AS (SELECT *, count(CASE WHEN gap > 1800000 OR gap IS NULL THEN 1 END)
+                OVER (PARTITION BY user_id ORDER BY ts_ms, seq ROWS UNBOUNDED PRECEDING) AS n FROM e),
+p AS (SELECT user_id, n, min(ts_ms) AS start,
+             string_agg(CASE event_type WHEN 'view' THEN 'v' WHEN 'add_to_cart' THEN 'c' WHEN 'purchase' THEN 'p' END, '' ORDER BY ts_ms, seq) AS path
+      FROM s GROUP BY user_id, n)
+SELECT CAST(make_timestamp(start * 1000) AS DATE) AS session_date, count(*) AS n_sessions,
+       count(CASE WHEN path LIKE '%v%' THEN 1 END) AS n_viewed, count(CASE WHEN path LIKE '%v%c%' THEN 1 END) AS n_carted,
+       count(CASE WHEN path LIKE '%v%c%p%' THEN 1 END) AS n_purchased
+FROM p GROUP BY 1
+"""

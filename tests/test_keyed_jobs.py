@@ -91,6 +91,8 @@ def test_profile_merge_in_batches_equals_one_merge(spark, data_root, tmp_path):
 
 
 CASES = {
+    "sensor_gaps": (SN.sensor_gaps, SN.SENSOR_GAPS_SQL),
+    "session_purchase_funnel": (SS.session_purchase_funnel, SS.SESSION_PURCHASE_FUNNEL_SQL),
     "sensor_rolling_average_batch": (SN.sensor_rolling_average_batch, SN.SENSOR_ROLLING_AVERAGE_BATCH_SQL),
     "sensor_rolling_average_by_event_time": (SN.sensor_rolling_average_by_event_time,
                                              SN.SENSOR_ROLLING_AVERAGE_BY_EVENT_TIME_SQL),

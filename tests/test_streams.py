@@ -155,7 +155,8 @@ def test_session_timeout_fires_when_event_time_passes(spark):
     src = write_tables({"user_event_messages": (later, MESSAGES)})
     shutil.copy(os.path.join(src, "user_event_messages.parquet"), os.path.join(d, "user_event_messages-1.parquet"))
     os.utime(os.path.join(d, "user_event_messages-1.parquet"), (1_700_000_100, 1_700_000_100))
-    got = ST.user_session_timeout(spark, d, work=tempfile.mkdtemp(prefix="orderly-work-"), max_files_per_trigger=1)
+    got = ST.user_session_timeout(spark, d, work=tempfile.mkdtemp(prefix="orderly-work-"), delay="10 minutes",
+                                  max_files_per_trigger=1)
     rows = Counter((r.user_id, r.kind, r.seq, r.n_events) for r in got.collect())
     assert rows == Counter([("u1", "started", 1, None), ("u1", "ended", 3, 2), ("u1", "started", 3, None),
                             ("u1", "timeout", 3, 1), ("u2", "started", 4, None), ("u2", "ended", 6, 2),
