@@ -13,7 +13,8 @@ a hash of their own words and compared by place.
 
 Texts are grouped in blocks of a few megabytes.  A block sends each symbol or window once,
 however often it holds it, packed with others into arrays, and gets back those that other
-blocks have too.  A passage that is in every document thus costs one entry for each block.
+blocks have too.  A passage that is in every document thus costs one entry for each block,
+and a block sends nothing to groups that compare none of its symbols.
 """
 
 from __future__ import annotations
@@ -73,12 +74,13 @@ def symbols(hashes: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 class Parts:
-    """Entries of a block by the group that compares them: group of each sent entry, and the order that puts groups together."""
+    """Entries of a block by the group that compares them: the groups that get any, and the order that puts these together."""
 
     def __init__(self, keys: np.ndarray, groups: int):
         group = (mix(keys ^ np.uint64(7)) % np.uint64(groups)).astype(np.int64)
         self.order = np.argsort(group, kind="stable")
-        self.edges = np.searchsorted(group[self.order], np.arange(groups + 1))
+        self.groups, begin = np.unique(group[self.order], return_index=True)
+        self.edges = np.append(begin, len(keys))
 
     def cut(self, values: np.ndarray) -> list[bytes]:
         values = values[self.order]
@@ -136,7 +138,8 @@ def remove_repeats(docs: DataFrame, window: int = 20, id: str = "doc_id", text:
             for row in batch.to_pylist():
                 name, _, _, first, parts = _sent_symbols(_open(row)[1], groups)
                 keys = parts.cut((name[first] >> np.uint64(32)).astype("<u4"))
-                yield pa.RecordBatch.from_pydict({"part": list(range(groups)), "block": [row["block"]] * groups, "keys": keys})
+                yield pa.RecordBatch.from_arrays([pa.array(parts.groups), pa.array([row["block"]] * len(keys), pa.int64()), pa.array(keys, pa.binary())],
+                                                 ["part", "block", "keys"])
 
     def shared_symbols(table: pa.Table) -> pa.Table:
         """For each block, a bit for every symbol it sent: whether another block sent it too."""
@@ -151,8 +154,9 @@ def remove_repeats(docs: DataFrame, window: int = 20, id: str = "doc_id", text:
                 docs, w = _open(row)
                 name, left, right, first, parts = _sent_symbols(w, groups)
                 shared = np.zeros(len(first), bool)
-                for reply in row["replies"]:
-                    a, b = parts.edges[reply["part"]], parts.edges[reply["part"] + 1]
+                for reply in row["replies"] or []:
+                    k = np.searchsorted(parts.groups, reply["part"])
+                    a, b = parts.edges[k], parts.edges[k + 1]
                     shared[parts.order[a:b]] = np.unpackbits(np.frombuffer(reply["shared"], np.uint8), count=b - a).astype(bool)
                 _, key, often = np.unique(name, return_inverse=True, return_counts=True)
                 seen = np.zeros(len(often), bool)
@@ -167,9 +171,13 @@ def remove_repeats(docs: DataFrame, window: int = 20, id: str = "doc_id", text:
                 first, later = _once(hashes)
                 dealt = Parts(hashes[first], groups)
                 owner = pc.fill_null(docs["id"], np.iinfo(np.int64).min).to_numpy()[w.row[at[first]]]
-                yield pa.RecordBatch.from_pydict({
-                    "part": list(range(groups)), "block": [row["block"]] * groups, "keys": dealt.cut(hashes[first]), "ids": dealt.cut(owner),
-                    "at": dealt.cut(at[first].astype("<u4")), "later": [at[later].astype("<u4").tobytes()] + [b""] * (groups - 1)})
+                n = len(dealt.groups)
+                own = [b""] * n  # repeats within the block travel with any one of its parts
+                if n:
+                    own[row["block"] % n] = at[later].astype("<u4").tobytes()
+                sent = (dealt.cut(hashes[first]), dealt.cut(owner), dealt.cut(at[first].astype("<u4")), own)
+                yield pa.RecordBatch.from_arrays([pa.array(dealt.groups), pa.array([row["block"]] * n, pa.int64()), *(pa.array(x, pa.binary()) for x in sent)],
+                                                 ["part", "block", "keys", "ids", "at", "later"])
 
     def earlier_windows(table: pa.Table) -> pa.Table:
         """For each block, where the windows start that another block has in an earlier document, or the block itself further up."""
@@ -186,7 +194,7 @@ def remove_repeats(docs: DataFrame, window: int = 20, id: str = "doc_id", text:
         for batch in batches:
             for row in batch.to_pylist():
                 docs, w = _open(row)
-                at = np.frombuffer(b"".join(row["replies"]), "<u4").astype(np.int64)
+                at = np.frombuffer(b"".join(row["replies"] or []), "<u4").astype(np.int64)
                 covered = np.cumsum(np.bincount(at, minlength=len(w.hash) + window) - np.bincount(at + window, minlength=len(w.hash) + window)[: len(w.hash) + window])
                 kept = covered[: len(w.hash)] == 0
                 start, end, owner = w.start[kept], w.end[kept], w.row[kept]
@@ -202,8 +210,8 @@ def remove_repeats(docs: DataFrame, window: int = 20, id: str = "doc_id", text:
                                                  ["doc_id", "text", "n_words", "n_removed"])
 
     def answered(replies: DataFrame, reply: str) -> DataFrame:
-        """The blocks, each with all that was found out about it."""
-        return stored.select("block", "rows").join(replies.groupBy("block").agg(F.collect_list(F.expr(reply)).alias("replies")), "block")
+        """The blocks, each with all that was found out about it; null for a block that asked nothing."""
+        return stored.select("block", "rows").join(replies.groupBy("block").agg(F.collect_list(F.expr(reply)).alias("replies")), "block", "left")
 
     shared = stored.select("block", "rows").mapInArrow(send_symbols, "part long, block long, keys binary").groupBy("part").applyInArrow(
         shared_symbols, "block long, part long, shared binary")
