@@ -96,9 +96,8 @@ def vectors(page: list[Block]) -> np.ndarray:
     for k, (path, text, links) in enumerate(page):
         for name in path:
             out[k, _place(name, PATHS)] = 1
-        words = text[:2000].split(" ")
-        for word in words[:40]:
-            out[k, PATHS + _place(word.lower(), WORDS)] += 1 / min(len(words), 40)
+        words = text.lower().split(" ")
+        out[k, PATHS : PATHS + WORDS] = np.bincount([_place(word, WORDS) for word in words], minlength=WORDS) / len(words)
         out[k, -MEASURES:] = (np.log1p(len(text)) / 8, min(1, links / len(text)), text.count(",") / len(words), text[-1] in ".!?:", k / len(page), 1)
     return out
 
