@@ -61,7 +61,7 @@ def literals(text: str) -> Iterator[tuple[int, int]]:
                 parts.append((start + 1, end - 1))
             else:
                 parts.append((start, end))
-        known[pair[1]] = parts = parts[:16]
+        known[pair[1]] = parts = list(dict.fromkeys(parts))  # each literal once, so that names built from themselves stay small
         name = sum(NAME_SCORES.get(p.lower(), 0) for p in NAME_PARTS.findall(pair[1]))
         if name > 0 and name + literal_score("".join(text[a:b] for a, b in parts)) >= ENOUGH:
             yield from parts
