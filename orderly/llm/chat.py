@@ -26,6 +26,8 @@ NAMES = {"system": 0, "instructions": 0, "developer": 0, "user": 1, "human": 1,
 MARKER = re.compile(r"^\s*(?:\*\*|\[|<\|?|#+ )?(" + "|".join(NAMES) + r")(?:\*\*|\]|\|?>)?\s*(?::(?:\*\*)?|(?<=[\]>])|$)\s*", re.IGNORECASE)
 #: Turns of a conversation that are read together; longer ones are read in such parts.
 TURNS = 512
+#: Messages without a conversation or turn that a task reads at a time, each by itself.
+LOOSE = 4096
 #: Probability that a marker or a role in the table is right.
 RELIABLE = 0.98
 
@@ -104,20 +106,25 @@ def format_chats(messages: DataFrame, sample: int = 5000, conversation: str = "c
     A conversation is read in order of ``turn``, in parts of 512 turns.  ``rendered`` is
     ``<|role|>``, the text and ``<|end|>`` on lines of their own; the parts' turns in order make up
     the training text.  Null texts count as empty; turns that end up empty are left out, and so are repeated rows.
-    Messages with a null conversation or turn are read as one conversation, or as turn 0.  An empty table gives no rows.
+    A message with a null conversation or turn has no neighbours: it is read by itself, in a ``part`` below 0.
+    An empty table gives no rows.
     """
     model = fit(messages, sample, conversation, turn, role, text)
+    loose = F.col(conversation).isNull() | F.col(turn).isNull()
+    spread = messages.where(loose).count() // LOOSE + 1
 
     def run(table: pa.Table) -> pa.Table:
-        rows = sorted(zip(*(table[c].to_pylist() for c in ("turn", "role", "text")), strict=True), key=lambda r: (r[0], r[1] or "", r[2] or ""))
-        turns = [(r, t) for r, t in turns_of(model, [r[1:] for r in rows]) if t]
+        rows = sorted(zip(*(table[c].to_pylist() for c in ("turn", "role", "text")), strict=True), key=lambda r: (r[0] or 0, r[1] or "", r[2] or ""))
+        talks = [rows] if table["part"][0].as_py() >= 0 else [[r] for r in rows]
+        turns = [(r, t) for talk in talks for r, t in turns_of(model, [m[1:] for m in talk]) if t]
         n = len(turns)
         return pa.table({"conv_id": pa.array([table["conv_id"][0].as_py()] * n, table["conv_id"].type), "part": pa.array([table["part"][0].as_py()] * n, pa.int64()),
                          "position": pa.array(range(n), pa.int64()), "role": pa.array([r for r, _ in turns], pa.string()),
                          "text": pa.array([t for _, t in turns], pa.string())})
 
-    rows = messages.select(F.col(conversation).alias("conv_id"), F.coalesce(F.col(turn), F.lit(0)).cast("long").alias("turn"),
-                           F.col(role).alias("role"), F.col(text).alias("text")).distinct().withColumn("part", F.floor(F.col("turn") / TURNS))
+    part = F.when(loose, -1 - F.pmod(F.xxhash64(turn, role, text), F.lit(spread))).otherwise(F.greatest(F.floor(F.col(turn) / TURNS), F.lit(0)))
+    rows = messages.select(F.col(conversation).alias("conv_id"), F.col(turn).cast("long").alias("turn"), F.col(role).alias("role"),
+                           F.col(text).alias("text"), part.cast("long").alias("part")).distinct()
     kind = messages.schema[conversation].dataType.simpleString()
     turns = rows.groupBy("conv_id", "part").applyInArrow(run, f"conv_id {kind}, part long, position long, role string, text string")
     return turns.withColumn("rendered", F.concat(F.lit("<|"), "role", F.lit("|>\n"), "text", F.lit("\n<|end|>")))

@@ -1,5 +1,6 @@
 import random
 
+from orderly.llm import chat
 from orderly.llm.chat import Model, format_chats, roles_of_lines, turns_of
 
 
@@ -31,7 +32,15 @@ def test_table(spark):
             (3, 0, "user", "so?"), (3, 1, "assistant", "long answer " * 30)]
     table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
     got = sorted((r["conv_id"] or 0, r["part"], r["position"], r["role"], r["text"][:4]) for r in format_chats(table).collect())
-    assert got == [(0, 0, 0, "user", "who?"), (1, 0, 0, "user", "hi?"), (1, 0, 1, "assistant", "long"), (2, 1, 0, "user", "late"),
+    assert got == [(0, -1, 0, "user", "who?"), (1, 0, 0, "user", "hi?"), (1, 0, 1, "assistant", "long"), (2, 1, 0, "user", "late"),
                    (3, 0, 0, "user", "so?"), (3, 0, 1, "assistant", "long")]
     assert format_chats(table.where("false")).collect() == []
     assert format_chats(table).where("conv_id = 2").first()["rendered"] == "<|user|>\nlate?\n<|end|>"
+
+
+def test_messages_without_a_conversation_are_read_alone(spark, monkeypatch):
+    monkeypatch.setattr(chat, "LOOSE", 50)
+    rows = [(None, k, "user" if k % 2 else "assistant", f"note {k}") for k in range(300)]  # invented messages
+    got = format_chats(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    assert sorted(r["text"] for r in got) == sorted(r[3] for r in rows)
+    assert len({r["part"] for r in got}) > 3 and all(r["part"] < 0 for r in got)
