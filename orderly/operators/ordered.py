@@ -31,6 +31,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, TimestampNTZType, TimestampType
@@ -84,53 +85,23 @@ def range_bounds(df: DataFrame, col: str, n_buckets: int, accuracy: int | None =
     return out
 
 
-# Up to this many bounds the range lookup is a compiled comparison tree; beyond it
-# the tree would outgrow generated-code limits and a binary search is used.
-TREE_LIMIT = 128
-
-
-def bucket_of(col: Column, bounds: Sequence) -> Column:
-    """Index of the range holding ``col``: the number of bounds ``<= col``.
-
-    Built as a balanced tree of comparisons, so each row evaluates about
-    ``log2(len(bounds))`` of them inside generated code; meant for at most
-    :data:`TREE_LIMIT` bounds.  NULL goes to range ``-1``, which comes first in
-    ascending and last in descending scans, matching NULLS FIRST and NULLS
-    LAST respectively.
-    """
-
-    def tree(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi + 1) // 2
-        return F.when(col >= F.lit(bounds[mid - 1]), tree(mid, hi)).otherwise(tree(lo, mid - 1))
-
-    return F.when(col.isNull(), F.lit(-1)).otherwise(tree(0, len(bounds)))
-
-
 def with_bucket(df: DataFrame, key: Column, bounds: Sequence, out: str = "__bucket") -> DataFrame:
-    """Add ``out``, the range index of the numeric ``key`` (NULL: ``-1``).
+    """Add ``out``, the range index of the numeric ``key``: the number of bounds ``<= key``.
+
+    NULL goes to range ``-1``, which comes first in ascending and last in
+    descending scans, matching NULLS FIRST and NULLS LAST respectively.
 
-    Few bounds use :func:`bucket_of`; many use Spark's ``Bucketizer``, a
-    binary search over the bounds as doubles.  Converting to double keeps the
-    order (equal doubles share a range), so results stay exact; only the
-    balance of the ranges can shift slightly.
+    The lookup is a binary search over the bounds as doubles.  Converting to
+    double keeps the order (equal doubles share a range), so results stay
+    exact; only the balance of the ranges can shift slightly.
     """
-    if len(bounds) <= TREE_LIMIT:
-        return df.withColumn(out, bucket_of(key, bounds))
-    from pyspark.ml.feature import Bucketizer
-
-    splits = [float("-inf")]
-    for b in bounds:
-        v = float(b)
-        if v > splits[-1]:
-            splits.append(v)
-    splits.append(float("inf"))
+    inner = sorted({float(b) for b in bounds})
+    if not inner:
+        return df.withColumn(out, F.when(key.isNull(), F.lit(-1)).otherwise(F.lit(0)))
     tmp = f"{out}__key"
-    keyed = df.withColumn(tmp, key.cast("double"))
-    found = Bucketizer(splits=splits, inputCol=tmp, outputCol=f"{out}__found", handleInvalid="keep").transform(keyed)
-    return (found.withColumn(out, F.when(F.col(tmp).isNull(), F.lit(-1))
-                             .otherwise(F.col(f"{out}__found").cast("int")))
+    found = Bucketizer(splits=[float("-inf"), *inner, float("inf")], inputCol=tmp, outputCol=f"{out}__found",
+                       handleInvalid="keep").transform(df.withColumn(tmp, key.cast("double")))
+    return (found.withColumn(out, F.when(F.col(tmp).isNull(), F.lit(-1)).otherwise(F.col(f"{out}__found").cast("int")))
             .drop(tmp, f"{out}__found"))
 
 
@@ -313,13 +284,16 @@ def range_frame_sum(df: DataFrame, keys: Sequence[str], order_col: str, width: i
     """Sum each column of ``sums`` over rows of the same key whose integral ``order_col``
     lies in ``[v - width + 1, v]`` for the row's value ``v`` (a RANGE frame).
 
-    ``order_col`` must be integral (for dates use ``unix_date``).  Each row is
-    also placed in the later ranges its value reaches, so every range sees all
-    rows its frames need.
+    ``order_col`` must be integral (for dates use ``unix_date``).  A row whose
+    value reaches into the next range is also placed there, so every range sees
+    all rows its frames need.  Ranges are at least ``width`` wide, which leaves
+    two copies of a row at most.
     """
     keys = list(keys)
-    n = n_buckets or default_buckets(df)
-    bounds = range_bounds(df, order_col, n)
+    bounds: list = []
+    for b in range_bounds(df, order_col, n_buckets or default_buckets(df)):
+        if not bounds or b >= bounds[-1] + width:
+            bounds.append(b)
     ranged = with_bucket(df, F.col(order_col), bounds, "__home")
     ranged = with_bucket(ranged, F.col(order_col) + F.lit(width - 1), bounds, "__reach")
     reach = F.greatest(F.coalesce(F.col("__reach"), F.col("__home")), F.col("__home"))

@@ -1,7 +1,9 @@
 """Stream jobs over the message topics and the log lines.
 
-Every job reads its tables as file streams from ``tables_dir`` (any file
-named ``<table>*.parquet`` there is part of the stream), processes all that
+Every job reads its tables from ``source``: either a folder, in which any file
+named ``<table>*.parquet`` is part of that table's stream, or the streams
+themselves by table name, such as Kafka topics mapped by
+:func:`orderly.streaming.io.kafka_envelope`.  It processes all that
 is available in micro-batches, and returns its output table read back as a
 batch DataFrame.  Outputs and checkpoints live under ``work`` (by default a
 fresh folder below ``spark.checkpoint.dir``); running again with the same
@@ -12,6 +14,8 @@ messages that do not decode.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +28,9 @@ from orderly.session import run_dir
 from orderly.sources import messages as M
 from orderly.sources.tables import MESSAGE_TABLES
 from orderly.streaming import jobs as J
-from orderly.streaming.io import ENVELOPE, await_all, latest_per_key, run_append, run_changelog, stream_table
+from orderly.streaming.io import ENVELOPE, await_all, latest_per_key, read_changelog, run_append, run_changelog, stream_table
+
+Source = str | Mapping[str, DataFrame]
 
 GAP_MS = 1_800_000
 
@@ -33,44 +39,44 @@ def _work(spark: SparkSession, job: str, work: str | None) -> str:
     return (work or run_dir(spark, job)).rstrip("/")
 
 
-def _messages(spark, tables_dir, table, max_files):
-    return stream_table(spark, tables_dir, table, ENVELOPE, max_files)
+def _stream(spark, source, table, max_files, schema=ENVELOPE):
+    return stream_table(spark, source, table, schema, max_files) if isinstance(source, str) else source[table]
 
 
-def _decoded(spark, tables_dir, table, base, max_files, running):
+def _decoded(spark, source, table, base, max_files, running):
     """The decoded stream of a topic; its undecodable messages stream to ``<base>/quarantine``
     by a query started now and added to ``running``."""
-    dec = M.DECODERS[table](_messages(spark, tables_dir, table, max_files))
+    dec = M.DECODERS[table](_stream(spark, source, table, max_files))
     running.append(run_append(dec.invalid.withColumn("topic", F.lit(table)), f"{base}/quarantine/{table}",
                               f"{base}/_checkpoints/quarantine_{table}", wait=False))
     return dec.valid
 
 
-def sensor_rolling_average(spark: SparkSession, tables_dir: str, work: str | None = None, n: int = 5,
+def sensor_rolling_average(spark: SparkSession, source: Source, work: str | None = None, n: int = 5,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Per valid reading in arrival order: the mean of its sensor's last ``n`` readings and a message."""
     base = _work(spark, "sensor_rolling_average", work)
     running = []
-    readings = _decoded(spark, tables_dir, "sensor_messages", base, max_files_per_trigger, running)
+    readings = _decoded(spark, source, "sensor_messages", base, max_files_per_trigger, running)
     running.append(run_append(J.rolling_average(readings, n), f"{base}/out", f"{base}/_checkpoints/out",
                               wait=False))
     await_all(running)
     return spark.read.parquet(f"{base}/out")
 
 
-def user_session_tracking(spark: SparkSession, tables_dir: str, work: str | None = None, gap_ms: int = GAP_MS,
+def user_session_tracking(spark: SparkSession, source: Source, work: str | None = None, gap_ms: int = GAP_MS,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """'started' and 'ended' rows per user in arrival order, with messages."""
     base = _work(spark, "user_session_tracking", work)
     running = []
-    events = _decoded(spark, tables_dir, "user_event_messages", base, max_files_per_trigger, running)
+    events = _decoded(spark, source, "user_event_messages", base, max_files_per_trigger, running)
     running.append(run_append(J.session_tracking(events, gap_ms), f"{base}/out", f"{base}/_checkpoints/out",
                               wait=False))
     await_all(running)
     return spark.read.parquet(f"{base}/out")
 
 
-def user_session_timeout(spark: SparkSession, tables_dir: str, work: str | None = None, gap_ms: int = GAP_MS,
+def user_session_timeout(spark: SparkSession, source: Source, work: str | None = None, gap_ms: int = GAP_MS,
                          delay: str = "3 days", max_files_per_trigger: int | None = None) -> DataFrame:
     """Session tracking that also closes idle sessions with 'timeout' once event time passes them.
 
@@ -79,31 +85,31 @@ def user_session_timeout(spark: SparkSession, tables_dir: str, work: str | None
     """
     base = _work(spark, "user_session_timeout", work)
     running = []
-    events = _decoded(spark, tables_dir, "user_event_messages", base, max_files_per_trigger, running)
+    events = _decoded(spark, source, "user_event_messages", base, max_files_per_trigger, running)
     running.append(run_append(J.session_timeout(events, gap_ms, delay), f"{base}/out",
                               f"{base}/_checkpoints/out", wait=False))
     await_all(running)
     return spark.read.parquet(f"{base}/out")
 
 
-def order_enrichment(spark: SparkSession, tables_dir: str, work: str | None = None,
+def order_enrichment(spark: SparkSession, source: Source, work: str | None = None,
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Each order at once with the customer's latest record or as pending; a notice per record."""
     base = _work(spark, "order_enrichment", work)
     running = []
-    orders = _decoded(spark, tables_dir, "order_messages", base, max_files_per_trigger, running)
-    customers = _decoded(spark, tables_dir, "customer_messages", base, max_files_per_trigger, running)
+    orders = _decoded(spark, source, "order_messages", base, max_files_per_trigger, running)
+    customers = _decoded(spark, source, "customer_messages", base, max_files_per_trigger, running)
     running.append(run_append(J.order_enrichment(orders, customers), f"{base}/out",
                               f"{base}/_checkpoints/out", wait=False))
     await_all(running)
     return spark.read.parquet(f"{base}/out")
 
 
-def raw_message_ingest(spark: SparkSession, tables_dir: str, work: str | None = None,
+def raw_message_ingest(spark: SparkSession, source: Source, work: str | None = None,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Every message of the four topics, unchanged, in one raw table partitioned by ``ingest_date``."""
     base = _work(spark, "raw_message_ingest", work)
-    streams = [_messages(spark, tables_dir, t, max_files_per_trigger).select(
+    streams = [_stream(spark, source, t, max_files_per_trigger).select(
         F.lit(t).alias("topic"), "seq", "part_no", "msg_offset",
         F.col("msg_time").cast("timestamp").alias("msg_time"), "msg_key", "value",
         F.col("msg_time").cast("date").alias("ingest_date")) for t in MESSAGE_TABLES]
@@ -116,22 +122,21 @@ def raw_message_ingest(spark: SparkSession, tables_dir: str, work: str | None =
         "topic", "seq", "part_no", "msg_offset", "msg_time", "msg_key", "value", "ingest_date")
 
 
-def stream_word_count(spark: SparkSession, tables_dir: str, work: str | None = None,
+def stream_word_count(spark: SparkSession, source: Source, work: str | None = None,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Running count of every token of the log lines; returns the latest counts."""
     base = _work(spark, "stream_word_count", work)
-    lines = stream_table(spark, tables_dir, "log_lines", "file_name string, line_no bigint, value string",
-                         max_files_per_trigger)
+    lines = _stream(spark, source, "log_lines", max_files_per_trigger, "file_name string, line_no bigint, value string")
     run_changelog(J.word_counts(lines), f"{base}/counts", f"{base}/_checkpoints/counts")
     return latest_per_key(spark, f"{base}/counts", ["word"], "word string, n bigint")
 
 
-def stream_event_type_counts(spark: SparkSession, tables_dir: str, work: str | None = None,
+def stream_event_type_counts(spark: SparkSession, source: Source, work: str | None = None,
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Running count of valid events per user and event type; returns the latest counts."""
     base = _work(spark, "stream_event_type_counts", work)
     running = []
-    events = _decoded(spark, tables_dir, "user_event_messages", base, max_files_per_trigger, running)
+    events = _decoded(spark, source, "user_event_messages", base, max_files_per_trigger, running)
     running.append(run_changelog(J.keyed_counts(events, ["user_id", "event_type"]), f"{base}/counts",
                                  f"{base}/_checkpoints/counts", wait=False))
     await_all(running)
@@ -139,12 +144,12 @@ def stream_event_type_counts(spark: SparkSession, tables_dir: str, work: str | N
                           "user_id string, event_type string, n bigint")
 
 
-def stream_event_windows(spark: SparkSession, tables_dir: str, work: str | None = None, size: str = "5 minutes",
+def stream_event_windows(spark: SparkSession, source: Source, work: str | None = None, size: str = "5 minutes",
                          delay: str = "3 days", max_files_per_trigger: int | None = None) -> DataFrame:
     """Valid events per event type in tumbling event-time windows; returns the final counts."""
     base = _work(spark, "stream_event_windows", work)
     running = []
-    events = _decoded(spark, tables_dir, "user_event_messages", base, max_files_per_trigger, running)
+    events = _decoded(spark, source, "user_event_messages", base, max_files_per_trigger, running)
     running.append(run_changelog(J.window_counts(events, size, delay=delay), f"{base}/counts",
                                  f"{base}/_checkpoints/counts", wait=False))
     await_all(running)
@@ -153,13 +158,13 @@ def stream_event_windows(spark: SparkSession, tables_dir: str, work: str | None
         "event_type", "window_start", "window_end", "n")
 
 
-def stream_sliding_event_windows(spark: SparkSession, tables_dir: str, work: str | None = None,
+def stream_sliding_event_windows(spark: SparkSession, source: Source, work: str | None = None,
                                  size: str = "10 minutes", slide: str = "5 minutes", delay: str = "3 days",
                                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Valid events and distinct users per event type in sliding windows; returns the final counts."""
     base = _work(spark, "stream_sliding_event_windows", work)
     running = []
-    events = _decoded(spark, tables_dir, "user_event_messages", base, max_files_per_trigger, running)
+    events = _decoded(spark, source, "user_event_messages", base, max_files_per_trigger, running)
     running.append(run_changelog(J.window_counts(events, size, slide, delay, distinct_users=True),
                                  f"{base}/counts", f"{base}/_checkpoints/counts", wait=False))
     await_all(running)
@@ -168,7 +173,7 @@ def stream_sliding_event_windows(spark: SparkSession, tables_dir: str, work: str
                           "n_users bigint").select("event_type", "window_start", "window_end", "n", "n_users")
 
 
-def stream_session_summary(spark: SparkSession, tables_dir: str, work: str | None = None, gap_ms: int = GAP_MS,
+def stream_session_summary(spark: SparkSession, source: Source, work: str | None = None, gap_ms: int = GAP_MS,
                            delay: str = "3 days", max_files_per_trigger: int | None = None) -> DataFrame:
     """Event-time sessions per user over the stream: first and last event time and count.
 
@@ -178,7 +183,7 @@ def stream_session_summary(spark: SparkSession, tables_dir: str, work: str | Non
     """
     base = _work(spark, "stream_session_summary", work)
     running = []
-    events = _decoded(spark, tables_dir, "user_event_messages", base, max_files_per_trigger, running)
+    events = _decoded(spark, source, "user_event_messages", base, max_files_per_trigger, running)
     running.append(run_changelog(J.session_summary(events, gap_ms, delay), f"{base}/sessions",
                                  f"{base}/_checkpoints/sessions", wait=False))
     await_all(running)
@@ -188,11 +193,8 @@ def stream_session_summary(spark: SparkSession, tables_dir: str, work: str | Non
 def final_sessions(spark: SparkSession, path: str) -> DataFrame:
     """Closed sessions plus the sessions of each user's latest snapshot."""
     schema = "user_id string, first_ts timestamp, last_ts timestamp, n_events bigint"
-    try:
-        log = spark.read.option("basePath", path).parquet(f"{path}/batch_id=*")
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
-            raise
+    log = read_changelog(spark, path)
+    if log is None:
         return spark.createDataFrame([], schema)
     closed = log.where(F.col("kind") == "closed")
     snaps = log.where(F.col("kind") == "snapshot")

@@ -8,8 +8,9 @@ Sinks
   * :func:`run_append` appends rows to a Parquet table; the file sink's log
     makes each batch land exactly once across restarts.
   * :func:`run_changelog` writes every micro-batch of an update-mode query to
-    ``<path>/batch_id=<n>``, replacing that folder on a retried batch, and
-    :func:`latest_per_key` reads the newest row of each key back.
+    a new folder below ``<path>/batch_id=<n>``; :func:`read_changelog` reads the
+    last attempt at each batch, and :func:`latest_per_key` the newest row of
+    each key.
 
 Both run with ``trigger(availableNow=True)``: everything present is
 processed, in as many micro-batches as the source's limits give, and the
@@ -19,6 +20,7 @@ query stops; rerun with the same checkpoint to continue where it left off.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from time import time_ns
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,33 +30,38 @@ from pyspark.sql.types import StructType
 ENVELOPE = ("seq bigint, part_no int, msg_offset bigint, msg_time timestamp_ntz, "
             "msg_key string, value string")
 
+#: Bytes of files in a micro-batch, so that the share of a busy key fits in one task.
+MICRO_BATCH = 4 << 30
+
 
 def stream_table(spark: SparkSession, folder: str, name: str, schema: StructType | str | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files named ``<name>.parquet`` or ``<name>/*.parquet`` in ``folder``.
 
     The schema is declared (given, or taken once from the table) as file
-    streams require.  A missing table is an error.
+    streams require.  A missing table is an error.  Micro-batches take
+    ``max_files_per_trigger`` files, or else about :data:`MICRO_BATCH` bytes.
     """
     path = f"{folder.rstrip('/')}/{name}*.parquet"
     found = spark.read.parquet(path).schema
     r = spark.readStream.schema(found if schema is None else schema)
     if max_files_per_trigger:
-        r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return r.parquet(path)
+        return r.option("maxFilesPerTrigger", str(max_files_per_trigger)).parquet(path)
+    return r.option("maxBytesPerTrigger", str(MICRO_BATCH)).parquet(path)
 
 
 def kafka_envelope(kafka: DataFrame, seq_header: str = "seq") -> DataFrame:
     """The message envelope from a Kafka source (``includeHeaders`` on).
 
     ``part_no`` and ``msg_offset`` are the Kafka partition and offset; the
-    arrival order ``seq`` across topics is taken from a producer header.
+    arrival order ``seq`` across topics is taken from a producer header.  The
+    topic's name is kept in ``topic``.
     """
     seq = F.expr(f"cast(cast(filter(headers, h -> h.key = '{seq_header}')[0].value as string) as bigint)")
     return kafka.select(
         seq.alias("seq"), F.col("partition").alias("part_no"), F.col("offset").alias("msg_offset"),
         F.col("timestamp").cast("timestamp_ntz").alias("msg_time"), F.col("key").cast("string").alias("msg_key"),
-        F.col("value").cast("string").alias("value"))
+        F.col("value").cast("string").alias("value"), "topic")
 
 
 def run_append(df: DataFrame, path: str, checkpoint: str, partition_by: Sequence[str] = (),
@@ -76,12 +83,12 @@ def run_append(df: DataFrame, path: str, checkpoint: str, partition_by: Sequence
 
 def run_changelog(df: DataFrame, path: str, checkpoint: str, output_mode: str = "update",
                   wait: bool = True) -> StreamingQuery:
-    """Write each micro-batch of an aggregating stream to ``<path>/batch_id=<n>``."""
+    """Write each micro-batch of an aggregating stream to a new folder below ``<path>/batch_id=<n>``."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        # A replayed batch (after a failure) replaces its own earlier attempt,
+        # A batch replayed after a failure is a later attempt; readers take the last one only,
         # which is what makes the changelog exactly-once.
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        batch.write.mode("errorifexists").parquet(f"{path}/batch_id={batch_id}/attempt={time_ns()}")
 
     q = (df.writeStream.outputMode(output_mode).foreachBatch(write_batch)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -102,13 +109,22 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
         raise error
 
 
-def latest_per_key(spark: SparkSession, path: str, keys: Sequence[str], schema: StructType | str) -> DataFrame:
-    """The newest row of each key across all written batches of a changelog."""
+def read_changelog(spark: SparkSession, path: str) -> DataFrame | None:
+    """The rows of every written batch with its ``batch_id``, or None if no batch was written."""
     try:
-        log = spark.read.option("basePath", path).parquet(f"{path}/batch_id=*")
+        log = spark.read.option("basePath", path).parquet(f"{path}/batch_id=*/attempt=*")
     except Exception as err:
         if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
             raise
+        return None
+    last = log.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    return log.join(last, ["batch_id", "attempt"], "left_semi").drop("attempt")
+
+
+def latest_per_key(spark: SparkSession, path: str, keys: Sequence[str], schema: StructType | str) -> DataFrame:
+    """The newest row of each key across all written batches of a changelog."""
+    log = read_changelog(spark, path)
+    if log is None:
         return spark.createDataFrame([], schema)
     cols = [c for c in log.columns if c not in keys and c != "batch_id"]
     rec = F.struct(*[F.col(c) for c in cols])

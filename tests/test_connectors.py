@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderly.operators import etl
+from orderly.plans import api
 from orderly.sources.api import fetch_responses
 from orderly.sources.sinks import sink_jdbc_all_or_nothing, sink_jdbc_append
 
@@ -57,6 +58,20 @@ def test_jdbc_append_and_atomic_load(spark, derby_url):
     assert spark.read.jdbc(derby_url, "LOADED", properties=props).count() == 6
 
 
+def test_fetched_records_go_to_a_database(spark, tmp_path, derby_url):
+    # made-up API answers; the second run fails and loads nothing
+    answers = {"a": (200, '[{"id":1,"name":"x","value":10.0},{"id":2,"name":null,"value":1.0}]'), "b": (500, None)}
+    requests = spark.createDataFrame([(1, 7, "a"), (2, 8, "a"), (3, 8, "b")], "request_id long, run_id long, url string")
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    cols = ["id", "name", "value", "processed_at"]
+    empty = spark.createDataFrame([], "id long, name string, value double, processed_at timestamp")
+    sink_jdbc_append(empty, derby_url, "LOADED", cols, props)
+    api.api_clean_load(spark, "", str(tmp_path / "load"), fetched=fetch_responses(requests, answers.get),
+                       load=lambda rows: sink_jdbc_all_or_nothing(rows, derby_url, "LOADED", cols, "LOADED_STAGE", props))
+    assert [(r[0], r[1], r[2]) for r in spark.read.jdbc(derby_url, "LOADED", properties=props).select(cols).collect()] == [(1, "x", 12.0)]
+    assert [r.run_id for r in spark.read.parquet(str(tmp_path / "load_failed_runs")).collect()] == [8]
+
+
 def test_snapshot_partitions_keep_stored_rows(spark, tmp_path):
     from datetime import date
 

@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from orderly.operators.ordered import Agg, bucket_of, range_frame_sum, running, with_previous_rows
+from orderly.operators import ordered
+from orderly.operators.ordered import Agg, range_frame_sum, running, with_bucket, with_previous_rows
 
 
 def _rows(n=400, seed=7):
@@ -23,12 +24,12 @@ def _rows(n=400, seed=7):
     return out
 
 
-def test_bucket_of_matches_bisect(spark):
+def test_ranges_match_bisect(spark):
     import bisect
 
     bounds = [3, 7, 7.5, 20, 100]
     df = spark.createDataFrame([(float(x),) for x in range(-2, 120)] + [(None,)], "x double")
-    got = {r.x: r.b for r in df.select("x", bucket_of(F.col("x"), bounds).alias("b")).collect()}
+    got = {r.x: r.b for r in with_bucket(df, F.col("x"), bounds, "b").collect()}
     for x, b in got.items():
         want = -1 if x is None else bisect.bisect_right(bounds, x)
         assert b == want, (x, b, want)
@@ -36,7 +37,6 @@ def test_bucket_of_matches_bisect(spark):
 
 @pytest.mark.parametrize("n_buckets", [7, 300])
 def test_running_sum_max_last_equal_plain_window(spark, n_buckets):
-    # 300 ranges exceed the comparison-tree limit and use the binary search
     df = spark.createDataFrame(_rows(), "seq long, k string, v decimal(18,1), t int")
     df = df.withColumn("tag", F.when(F.col("t") % 3 == 0, F.col("seq")))
     got = running(df, ["k"], ["seq"], {"s": Agg("sum", "v"), "m": Agg("max", "t"), "l": Agg("last", "tag")},
@@ -79,6 +79,13 @@ def test_range_frame_sum_equal_plain_window(spark, n_buckets):
     assert sorted(got.collect(), key=str) == sorted(want.collect(), key=str)
 
 
+def test_range_frame_copies_a_row_once_at_most(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(ordered, "with_bucket", lambda df, key, bounds, out: seen.append(bounds) or with_bucket(df, key, bounds, out))
+    range_frame_sum(spark.range(730).withColumn("v", F.lit(1)), [], "id", 30, {"s": "v"}, n_buckets=400)
+    assert len(seen[0]) > 10 and all(b - a >= 30 for a, b in zip(seen[0], seen[0][1:]))
+
+
 @pytest.mark.parametrize("n_buckets", [6, 160])
 def test_dates_and_timestamps_order_like_plain_window(spark, n_buckets):
     rnd = random.Random(9)

@@ -18,6 +18,7 @@ from orderly.plans import sessions as SS
 from orderly.plans import streams as ST
 from orderly.plans import text as T
 from orderly.sources.tables import MESSAGE_TABLES
+from orderly.streaming.io import ENVELOPE, kafka_envelope, latest_per_key, stream_table
 from tests.helpers import MESSAGES, assert_same_rows, spark_rows, write_tables
 
 
@@ -163,3 +164,21 @@ def test_session_timeout_fires_when_event_time_passes(spark):
                             ("u2", "started", 6, None), ("u2", "timeout", 6, 1), ("u9", "started", 7, None)])
     msgs = {r.message for r in got.collect()}
     assert "Session timeout for user u1 with 1 events" in msgs
+
+
+def test_streams_can_be_passed_in(spark, small, tmp_path):
+    table = stream_table(spark, small, "user_event_messages", ENVELOPE)
+    kafka = table.select(  # the columns of a Kafka source with headers
+        F.encode("msg_key", "UTF-8").alias("key"), F.encode("value", "UTF-8").alias("value"), F.lit("events").alias("topic"),
+        F.col("part_no").alias("partition"), F.col("msg_offset").alias("offset"), F.col("msg_time").cast("timestamp").alias("timestamp"),
+        F.array(F.struct(F.lit("seq").alias("key"), F.encode(F.col("seq").cast("string"), "UTF-8").alias("value"))).alias("headers"))
+    got = ST.user_session_tracking(spark, {"user_event_messages": kafka_envelope(kafka)}, work=str(tmp_path / "a"))
+    assert_same_rows(spark_rows(got), spark_rows(ST.user_session_tracking(spark, small, work=str(tmp_path / "b"))))
+
+
+def test_changelog_reads_the_last_attempt_at_a_batch(spark, tmp_path):
+    log = str(tmp_path / "log")
+    for batch, attempt, rows in [(0, 5, [("a", 1)]), (1, 6, [("a", 7), ("b", 7)]), (1, 8, [("a", 3)])]:
+        spark.createDataFrame(rows, "k string, n long").write.parquet(f"{log}/batch_id={batch}/attempt={attempt}")
+    assert spark_rows(latest_per_key(spark, log, ["k"], "k string, n long")) == spark_rows(spark.createDataFrame([("a", 3)], "k string, n long"))
+    assert latest_per_key(spark, str(tmp_path / "none"), ["k"], "k string, n long").collect() == []
