@@ -44,3 +44,22 @@ def test_messages_without_a_conversation_are_read_alone(spark, monkeypatch):
     got = format_chats(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
     assert sorted(r["text"] for r in got) == sorted(r[3] for r in rows)
     assert len({r["part"] for r in got}) > 3 and all(r["part"] < 0 for r in got)
+
+
+def test_later_parts_and_lone_messages_do_not_begin_a_conversation(spark):
+    order = ["user", "assistant"] * 650
+    rows = [(1, k, None if k % 512 == 0 else role, f"so {k}") for k, role in enumerate(order, 1)]  # invented messages
+    rows += [(2 + k, t, role, "so 1") for k in range(400) for t, role in enumerate(("user", "assistant"))]
+    rows += [(None, k, "assistant", f"so {k}") for k in range(20)]
+    got = format_chats(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).where("conv_id = 1 or conv_id is null").collect()
+    assert [r["role"] for r in sorted((r for r in got if r["conv_id"]), key=lambda r: (r["part"], r["position"]))] == order
+    assert [r["role"] for r in got if r["conv_id"] is None] == ["assistant"] * 20
+
+
+def test_parts_give_the_roles_of_the_whole_conversation():
+    model, talk = Model(talks(1)), [(None, text) for t in talks(3, 30) for _, text in t]
+    parts = [talk[a : a + 7] for a in range(0, len(talk), 7)]
+    last = chat.roles_at_ends([chat.ways_through(model, p) for p in parts])
+    starts = [None, *(model.after[r] for r in last)]
+    got = [r for p, start, end in zip(parts, starts, last, strict=False) for r in roles_of_lines(model, chat.lines_of(p), start, end)]
+    assert got == roles_of_lines(model, chat.lines_of(talk))
