@@ -1,7 +1,8 @@
 """Secrets in texts: fixed patterns, and literals that end up under a sensitive name.
 
 Beside the patterns, assignments in source code and configuration (``name = "value"``,
-``name: value``, ``"name": "value"``) are read as pairs of a name and an expression.  Names
+``name: value``, ``"name": "value"``) are read as pairs of a name and an expression, also if a type is
+declared between them (``name: type = "value"``, ``name type = "value"``).  Names
 stand for the literals assigned to them before, so a literal is also found if it reaches a
 sensitive name through other names or in several parts.
 """
@@ -29,7 +30,11 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 HINTS = ("pass", "pwd", "secret", "token", "key", "credential", "auth")
 
 TERM = r"""(?:"(?:[^"\\\n]|\\.)*"|'(?:[^'\\\n]|\\.)*'|[^\s"'+,;(){}\[\]]+)"""
-PAIR = re.compile(rf"""(?<![\w.-])([A-Za-z_][\w.-]*)["']?[ \t]*(?::=|=>|=(?!=)|:(?!//))[ \t]*({TERM}(?:[ \t]*\+[ \t]*{TERM})*)""")
+#: A declared type such as ``str``, ``&'static str``, ``Optional[str]`` or ``string | null``.
+TYPE = r"""[&*]*+(?:'\w++[ \t]++)?[A-Za-z_][\w.]*+(?:\[(?:[^][\n=:]|\[[^][\n=:]*+\])*+\]|<[^<>\n=:]*+>)*+\??"""
+#: ``name: type`` before ``=``, which is no padding of a value; or two words, of which either can be the type.
+TYPED = rf"""[?!]?[ \t]*+:[ \t]*+{TYPE}(?:[ \t]*+\|[ \t]*+{TYPE})*+(?:[ \t]++(?==(?![=>]))|(?==[ \t]*+["']))|[ \t]++\*?(?:\[\w*+\])*+([A-Za-z_][\w.]*+)(?:\[\w*+\])*+(?=[ \t]*+=(?![=>]))"""
+PAIR = re.compile(rf"""(?<![\w.-])([A-Za-z_][\w.-]*)["']?(?:{TYPED})?[ \t]*(?::=|=>|=(?!=)|:(?!//))[ \t]*({TERM}(?:[ \t]*\+[ \t]*{TERM})*)""")
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|\d+")
 #: Weights of words in a name; a literal counts if its name and its own form reach ``ENOUGH`` together.
 NAME_SCORES = {"password": 3, "passwd": 3, "passphrase": 3, "pwd": 3, "secret": 3, "token": 2, "apikey": 3, "key": 1, "api": 1, "private": 1,
@@ -48,21 +53,32 @@ def literal_score(value: str) -> int:
     return (kinds >= 2) + (entropy >= 3) + (len(value) >= 16)
 
 
+def name_score(name: str) -> int:
+    return sum(NAME_SCORES.get(p.lower(), 0) for p in NAME_PARTS.findall(name))
+
+
 def literals(text: str) -> Iterator[tuple[int, int]]:
     """Spans of literals whose value reaches a sensitive name."""
     known: dict[str, list[tuple[int, int]]] = {}
     for pair in PAIR.finditer(text):
         parts: list[tuple[int, int]] = []
-        for term in re.finditer(TERM, pair[2]):
-            start, end = pair.start(2) + term.start(), pair.start(2) + term.end()
+        literal = False
+        for term in re.finditer(TERM, pair[3]):
+            start, end = pair.start(3) + term.start(), pair.start(3) + term.end()
             if term[0] in known:
                 parts += known[term[0]]
+                literal = True
             elif term[0][0] in "\"'":
                 parts.append((start + 1, end - 1))
+                literal = True
             else:
                 parts.append((start, end))
-        known[pair[1]] = parts = list(dict.fromkeys(parts))  # each literal once, so that names built from themselves stay small
-        name = sum(NAME_SCORES.get(p.lower(), 0) for p in NAME_PARTS.findall(pair[1]))
+        parts = list(dict.fromkeys(parts))  # each literal once, so that names built from themselves stay small
+        known[pair[2] or pair[1]] = parts
+        name = name_score(pair[2] or pair[1])
+        if pair[2] and literal and name >= 0:  # the type may come second; a class that comes first is rarely given a literal
+            known[pair[1]] = parts
+            name = max(name, name_score(pair[1]))
         if name > 0 and name + literal_score("".join(text[a:b] for a, b in parts)) >= ENOUGH:
             yield from parts
 
