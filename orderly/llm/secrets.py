@@ -26,8 +26,6 @@ KINDS = ("assign", "access", "hex", "literal")
 ASSIGN = re.compile(r"""(?i:(?:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
-#: What any assignment that the rules look for has in its name, in lower case.
-HINTS = ("pass", "pwd", "secret", "token", "key", "credential", "auth")
 
 TERM = r"""(?:"(?:[^"\\\n]|\\.)*"|'(?:[^'\\\n]|\\.)*'|[^\s"'+,;(){}\[\]]+)"""
 #: A declared type such as ``str``, ``&'static str``, ``Optional[str]`` or ``string | null``.
@@ -41,6 +39,8 @@ NAME_SCORES = {"password": 3, "passwd": 3, "passphrase": 3, "pwd": 3, "secret":
                "access": 1, "credential": 2, "credentials": 2, "auth": 1, "count": -3, "length": -3, "size": -3, "name": -2, "file": -2, "path": -2,
                "url": -2, "hint": -3, "policy": -3, "public": -2, "type": -2, "id": -1}
 ENOUGH = 4
+#: What any assignment that the rules look for has in its name, in lower case.
+HINTS = tuple(name for name, score in NAME_SCORES.items() if score > 0)
 PLACEHOLDER = re.compile(r"(?i)^(?:\W*|.*(?:example|change.?me|your[_-]|placeholder|xxxx|\*\*\*|\$\{|<\w+>).*|none|null|true|false|undefined)$")
 
 
