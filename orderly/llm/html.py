@@ -29,8 +29,9 @@ from orderly.llm.words import in_pieces
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([A-Za-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.DOTALL)
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
-#: Tags whose content is no text of the page, those without an end, and those that don't end a block.
+#: Tags whose content is no text of the page, those of them that hold no tags, those without an end, and those that don't end a block.
 HIDDEN = {"script", "style", "noscript", "template", "svg", "iframe", "textarea", "select"}
+RAW = {"script", "style", "textarea"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark", "q",
           "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
@@ -40,6 +41,32 @@ PATHS, WORDS, MEASURES, STATE = 64, 24, 6, 16
 Block = tuple[tuple[str, ...], str, int]
 
 
+def tags_of(page: str) -> Iterator[re.Match]:
+    """Tags and comments, without what looks like them in scripts and the like."""
+    at = 0
+    while tag := TAG.search(page, at):
+        yield tag
+        at, name = tag.end(), (tag[2] or "").lower()
+        if name in RAW and not tag[1]:
+            end = re.compile(rf"</{name}\s*>", re.IGNORECASE).search(page, at)
+            at = end.start() if end else len(page)
+
+
+def hidden_ends(tags: list[re.Match]) -> dict[int, int]:
+    """Where hidden elements end, by their start; those without an end tag of their own are left out."""
+    ends: dict[int, int] = {}
+    opened: dict[str, list[int]] = {name: [] for name in HIDDEN}
+    for tag in tags:
+        name = (tag[2] or "").lower()
+        if name not in HIDDEN:
+            continue
+        if not tag[1] and not (name == "svg" and tag[3].endswith("/")):
+            opened[name].append(tag.start())
+        elif tag[1] and opened[name]:
+            ends[opened[name].pop()] = tag.end()
+    return ends
+
+
 def blocks(page: str) -> list[Block]:
     """Names on the way to each block from the root, its text with single spaces, and its characters of link text."""
     found, path, parts, links, at = [], [], [], 0, 0
@@ -57,15 +84,18 @@ def blocks(page: str) -> list[Block]:
         parts.append(text)
         links += len(text) if any(tag[0] == "a" for tag in path) else 0
 
-    while tag := TAG.search(page, at):
+    tags = list(tags_of(page))
+    ends = hidden_ends(tags)
+    for tag in tags:
+        if tag.start() < at:  # in a hidden element
+            continue
         if tag.start() > at:
             add(page[at : tag.start()])
         at, name = tag.end(), (tag[2] or "").lower()
         if not name:
             continue
         if name in HIDDEN and not tag[1]:
-            end = re.compile(rf"</{name}\s*>", re.IGNORECASE).search(page, at)
-            at = end.end() if end else len(page)
+            at = ends.get(tag.start(), len(page) if name in RAW else at)
             continue
         if name not in INLINE:
             close()

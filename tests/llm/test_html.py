@@ -34,3 +34,11 @@ def test_table(spark):
     got = {r["page_id"]: (r["url"], r["text"]) for r in extract_text(table).collect()}
     assert got == {1: ("u", "On thander\n\n" + text.strip()), 2: (None, ""), 3: ("v", "")}
     assert extract_text(table.where("false")).collect() == []
+
+
+def test_hidden_elements_without_an_end_hide_nothing_else():
+    for start in ['<svg class="icon"/>', "<svg>", "<noscript>", "<select>", "<template>", "<iframe src='x'>"]:
+        name = start.strip("<>").split(" ")[0]
+        for rest in ["", f"<{name}><b>no</b></{name}>", f"<{name}>no<{name}>no</{name}>no</{name}>"]:
+            assert [text for _, text, _ in blocks(f"<p>a</p>{start}<p>b</p>{rest}<p>c</p>")] == ["a", "b", "c"]
+    assert [text for _, text, _ in blocks("<p>a</p><script>'<svg>'</script><p>b</p><svg>no</svg><p>c</p><textarea><p>no</p>")] == ["a", "b", "c"]
