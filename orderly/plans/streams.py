@@ -39,14 +39,14 @@ def _work(spark: SparkSession, job: str, work: str | None) -> str:
     return (work or run_dir(spark, job)).rstrip("/")
 
 
-def _stream(spark, source, table, max_files, schema=ENVELOPE):
-    return stream_table(spark, source, table, schema, max_files) if isinstance(source, str) else source[table]
+def _stream(spark, source, table, max_files, schema=ENVELOPE, whole=False):
+    return stream_table(spark, source, table, schema, max_files, whole) if isinstance(source, str) else source[table]
 
 
-def _decoded(spark, source, table, base, max_files, running):
+def _decoded(spark, source, table, base, max_files, running, whole=False):
     """The decoded stream of a topic; its undecodable messages stream to ``<base>/quarantine``
-    by a query started now and added to ``running``."""
-    dec = M.DECODERS[table](_stream(spark, source, table, max_files))
+    by a query started now and added to ``running``.  Jobs with a watermark read stored tables ``whole``."""
+    dec = M.DECODERS[table](_stream(spark, source, table, max_files, whole=whole))
     running.append(run_append(dec.invalid.withColumn("topic", F.lit(table)), f"{base}/quarantine/{table}",
                               f"{base}/_checkpoints/quarantine_{table}", wait=False))
     return dec.valid
@@ -85,7 +85,7 @@ def user_session_timeout(spark: SparkSession, source: Source, work: str | None =
     """
     base = _work(spark, "user_session_timeout", work)
     running = []
-    events = _decoded(spark, source, "user_event_messages", base, max_files_per_trigger, running)
+    events = _decoded(spark, source, "user_event_messages", base, max_files_per_trigger, running, whole=True)
     running.append(run_append(J.session_timeout(events, gap_ms, delay), f"{base}/out",
                               f"{base}/_checkpoints/out", wait=False))
     await_all(running)
@@ -149,7 +149,7 @@ def stream_event_windows(spark: SparkSession, source: Source, work: str | None =
     """Valid events per event type in tumbling event-time windows; returns the final counts."""
     base = _work(spark, "stream_event_windows", work)
     running = []
-    events = _decoded(spark, source, "user_event_messages", base, max_files_per_trigger, running)
+    events = _decoded(spark, source, "user_event_messages", base, max_files_per_trigger, running, whole=True)
     running.append(run_changelog(J.window_counts(events, size, delay=delay), f"{base}/counts",
                                  f"{base}/_checkpoints/counts", wait=False))
     await_all(running)
@@ -164,7 +164,7 @@ def stream_sliding_event_windows(spark: SparkSession, source: Source, work: str
     """Valid events and distinct users per event type in sliding windows; returns the final counts."""
     base = _work(spark, "stream_sliding_event_windows", work)
     running = []
-    events = _decoded(spark, source, "user_event_messages", base, max_files_per_trigger, running)
+    events = _decoded(spark, source, "user_event_messages", base, max_files_per_trigger, running, whole=True)
     running.append(run_changelog(J.window_counts(events, size, slide, delay, distinct_users=True),
                                  f"{base}/counts", f"{base}/_checkpoints/counts", wait=False))
     await_all(running)
@@ -183,7 +183,7 @@ def stream_session_summary(spark: SparkSession, source: Source, work: str | None
     """
     base = _work(spark, "stream_session_summary", work)
     running = []
-    events = _decoded(spark, source, "user_event_messages", base, max_files_per_trigger, running)
+    events = _decoded(spark, source, "user_event_messages", base, max_files_per_trigger, running, whole=True)
     running.append(run_changelog(J.session_summary(events, gap_ms, delay), f"{base}/sessions",
                                  f"{base}/_checkpoints/sessions", wait=False))
     await_all(running)

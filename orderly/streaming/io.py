@@ -19,6 +19,7 @@ query stops; rerun with the same checkpoint to continue where it left off.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
 from time import time_ns
 
@@ -35,19 +36,21 @@ MICRO_BATCH = 4 << 30
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, schema: StructType | str | None = None,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = None, whole: bool = False) -> DataFrame:
     """Stream the Parquet files named ``<name>.parquet`` or ``<name>/*.parquet`` in ``folder``.
 
     The schema is declared (given, or taken once from the table) as file
     streams require.  A missing table is an error.  Micro-batches take
     ``max_files_per_trigger`` files, or else about :data:`MICRO_BATCH` bytes.
+    With ``whole``, one takes all files present: files are read by age, and where
+    they don't follow the order of arrival, a watermark between them would drop rows.
     """
     path = f"{folder.rstrip('/')}/{name}*.parquet"
     found = spark.read.parquet(path).schema
     r = spark.readStream.schema(found if schema is None else schema)
     if max_files_per_trigger:
         return r.option("maxFilesPerTrigger", str(max_files_per_trigger)).parquet(path)
-    return r.option("maxBytesPerTrigger", str(MICRO_BATCH)).parquet(path)
+    return (r if whole else r.option("maxBytesPerTrigger", str(MICRO_BATCH))).parquet(path)
 
 
 def kafka_envelope(kafka: DataFrame, seq_header: str = "seq") -> DataFrame:
@@ -77,7 +80,7 @@ def run_append(df: DataFrame, path: str, checkpoint: str, partition_by: Sequence
         w = w.partitionBy(*partition_by)
     q = w.start()
     if wait:
-        q.awaitTermination()
+        await_all([q])
     return q
 
 
@@ -93,18 +96,28 @@ def run_changelog(df: DataFrame, path: str, checkpoint: str, output_mode: str =
     q = (df.writeStream.outputMode(output_mode).foreachBatch(write_batch)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     if wait:
-        q.awaitTermination()
+        await_all([q])
     return q
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:
-    """Wait for every query; the first failure is raised after all have stopped."""
-    error = None
-    for q in queries:
-        try:
-            q.awaitTermination()
-        except Exception as err:
-            error = error or err
+    """Wait for every query; the first failure is raised after all have stopped.
+
+    Rows (or groups of rows, if they were counted together first) that a watermark dropped are reported by a warning.
+    """
+    error, late, running = None, {}, list(queries)
+    while running:
+        for q in list(running):
+            try:
+                stopped = q.awaitTermination(1)
+            except Exception as err:
+                error, stopped = error or err, True
+            # Only the latest batches are kept, so they are looked at while the query runs.
+            late.update({(q.runId, p.batchId): sum(s.numRowsDroppedByWatermark for s in p.stateOperators) for p in q.recentProgress})
+            if stopped:
+                running.remove(q)
+    if sum(late.values()):
+        warnings.warn(f"{sum(late.values())} rows came later than the watermark allows and are not in the result", stacklevel=2)
     if error is not None:
         raise error
 

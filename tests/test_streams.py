@@ -18,6 +18,7 @@ from orderly.plans import sessions as SS
 from orderly.plans import streams as ST
 from orderly.plans import text as T
 from orderly.sources.tables import MESSAGE_TABLES
+from orderly.streaming import io
 from orderly.streaming.io import ENVELOPE, kafka_envelope, latest_per_key, stream_table
 from tests.helpers import MESSAGES, assert_same_rows, spark_rows, write_tables
 
@@ -182,3 +183,21 @@ def test_changelog_reads_the_last_attempt_at_a_batch(spark, tmp_path):
         spark.createDataFrame(rows, "k string, n long").write.parquet(f"{log}/batch_id={batch}/attempt={attempt}")
     assert spark_rows(latest_per_key(spark, log, ["k"], "k string, n long")) == spark_rows(spark.createDataFrame([("a", 3)], "k string, n long"))
     assert latest_per_key(spark, str(tmp_path / "none"), ["k"], "k string, n long").collect() == []
+
+
+def test_stored_tables_of_any_layout_lose_nothing_to_the_watermark(spark, tmp_path, monkeypatch):
+    from datetime import datetime
+
+    start = datetime(2024, 3, 1)
+    # made-up user events, one an hour for 20 days, dealt over four files that each span the whole time
+    rows = [(k, 0, k, start, None, json.dumps({"userId": f"u{k % 3}", "eventType": "click", "timestamp": 1_709_251_200_000 + k * 3_600_000})) for k in range(480)]
+    for part in range(4):
+        src = write_tables({"user_event_messages": (rows[part::4], MESSAGES)})
+        shutil.copy(os.path.join(src, "user_event_messages.parquet"), tmp_path / f"user_event_messages-{part}.parquet")
+    monkeypatch.setattr(io, "MICRO_BATCH", 1)
+    total = lambda df, n: df.agg(F.sum(n)).first()[0]
+    assert total(ST.stream_event_windows(spark, str(tmp_path), work=str(tmp_path / "a")), "n") == 480
+    assert total(ST.stream_session_summary(spark, str(tmp_path), work=str(tmp_path / "b")), "n_events") == 480
+    assert ST.user_session_timeout(spark, str(tmp_path), work=str(tmp_path / "c")).where("kind = 'started'").count() == 480
+    with pytest.warns(UserWarning, match="later than the watermark"):
+        ST.stream_event_windows(spark, str(tmp_path), work=str(tmp_path / "d"), max_files_per_trigger=1)
