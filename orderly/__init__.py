@@ -11,11 +11,3 @@ Subpackages:
 """
 
 __version__ = "0.1.0"
-
-import sys
-
-from pyspark import cloudpickle
-
-# Python callbacks (state functions, per-partition summaries) are shipped with
-# their code, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

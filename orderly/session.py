@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import io
 import os
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,6 +27,41 @@ def work_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+#: Applications whose executors have this package's code.
+_SHIPPED: set[str] = set()
+
+
+def package_archive() -> bytes:
+    """This package's code as a zip file that Python can import from."""
+    root, out = Path(__file__).parent, io.BytesIO()
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as z:
+        for path in sorted(root.rglob("*.py")):
+            z.write(path, path.relative_to(root.parent))
+    return out.getvalue()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package's code to the executors, once for each application.
+
+    Python callbacks name the functions that they use, so executors must be able to import
+    them.  The archive goes to the shared work folder; where none is set, the package must be
+    installed on the executors or passed with ``--py-files``.  Reading a table by name does
+    this, so only callers that bring their own DataFrames need to call it.
+    """
+    sc = spark.sparkContext
+    shared = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not shared or sc.applicationId in _SHIPPED:
+        return
+    path = sc._jvm.org.apache.hadoop.fs.Path(f"{run_dir(spark, 'code')}/orderly.zip")
+    out = path.getFileSystem(sc._jsc.hadoopConfiguration()).create(path, False)
+    try:
+        out.write(package_archive())
+    finally:
+        out.close()
+    sc.addPyFile(path.toString())
+    _SHIPPED.add(sc.applicationId)
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared working folder."""
     return f"{work_dir(spark)}/orderly/{job}/{uuid.uuid4().hex}"

@@ -91,21 +91,29 @@ def decode_sensor_readings(messages: DataFrame) -> Decoded:
         F.col("__r.t").alias("ts_ms")])
 
 
-def _json_object(value: Column, **fields: str) -> Column:
-    """The named fields of a payload that is one JSON object, each NULL unless it has the JSON type given for it.
-
-    The payload is parsed as the only element of an array, so that anything behind
-    the object makes it unparsable.  NULL if the payload is not one object.
+def _json_object(messages: DataFrame, **fields: str) -> DataFrame:
+    """``seq``, ``value`` and ``__j``: the named fields of a payload that is one JSON object.
+
+    A field is NULL unless it has the JSON type given for it, and ``__j`` is NULL unless the
+    payload is one object.  The parser stops at the end of the first value, so the payload is
+    parsed as the only element of an array, where text behind it is an error or a second element.
+    Only text that begins with ``]`` would end the array unnoticed; such payloads, rare ones,
+    must also parse as the field of an object.
     """
-    parsed = F.try_parse_json(F.concat(F.lit('{"a":['), value, F.lit("]}")))
-    types = {"string": "STRING", "long": "BIGINT", "double": "(BIGINT|DOUBLE|FLOAT|DECIMAL.*)"}
+    value = F.col("value")
+    closes = value.contains("]") & value.rlike(r"\}\s*\]") & F.try_parse_json(F.concat(F.lit('{"a":'), value, F.lit("}"))).isNull()
+    parsed = once(messages.select("seq", "value"), F.when(~closes, F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))), "__v")
+
+    def at(path: str, kind: str = "variant") -> Column:
+        return F.try_variant_get("__v", path, kind)
 
-    def field(v: Column, name: str, kind: str) -> Column:
-        own = F.schema_of_variant(F.try_variant_get(v, f"$.a[0].{name}", "variant"))
-        return F.when(own.rlike(f"^{types[kind]}$"), F.try_variant_get(v, f"$.a[0].{name}", kind)).alias(name)
+    def field(name: str, kind: str) -> Column:
+        own = F.schema_of_variant(at(f"$[0].{name}"))
+        fits = {"string": own == "STRING", "long": own == "BIGINT", "double": own.isin("BIGINT", "DOUBLE", "FLOAT") | own.startswith("DECIMAL")}
+        return F.when(fits[kind], at(f"$[0].{name}", kind)).alias(name)
 
-    one = F.schema_of_variant(F.try_variant_get(parsed, "$.a[0]", "variant")).startswith("OBJECT") & F.try_variant_get(parsed, "$.a[1]", "variant").isNull()
-    return F.when(one, F.struct(*(field(parsed, name, kind) for name, kind in fields.items())))
+    one = F.ltrim(value, F.lit(" \t\r\n")).startswith("{") & F.col("__v").isNotNull() & at("$[1]").isNull()
+    return once(parsed, F.when(one, F.struct(*(field(name, kind) for name, kind in fields.items()))), "__j").drop("__v")
 
 
 def _json_reason(parsed_ok: Column, required: list[tuple[Column, str]]) -> Column:
@@ -121,7 +129,7 @@ def _finite(c: Column) -> Column:
 
 def decode_user_events(messages: DataFrame) -> Decoded:
     """``seq, user_id, event_type, ts_ms, event_time`` from JSON user events."""
-    parsed = once(messages.select("seq", "value"), _json_object(F.col("value"), **USER_EVENT_FIELDS), "__j")
+    parsed = _json_object(messages, **USER_EVENT_FIELDS)
     ok = F.col("__j").isNotNull()
     reason = _json_reason(ok, [
         (F.col("__j.userId").isNotNull(), "userId"),
@@ -135,7 +143,7 @@ def decode_user_events(messages: DataFrame) -> Decoded:
 
 def decode_orders(messages: DataFrame) -> Decoded:
     """``seq, order_id, customer_id, amount double, ts_ms`` from JSON orders."""
-    parsed = once(messages.select("seq", "value"), _json_object(F.col("value"), **ORDER_FIELDS), "__j")
+    parsed = _json_object(messages, **ORDER_FIELDS)
     ok = F.col("__j").isNotNull()
     reason = _json_reason(ok, [
         (F.col("__j.orderId").isNotNull(), "orderId"),
@@ -150,7 +158,7 @@ def decode_orders(messages: DataFrame) -> Decoded:
 
 def decode_customer_updates(messages: DataFrame) -> Decoded:
     """``seq, customer_id, name, email, ts_ms`` from JSON customer records."""
-    parsed = once(messages.select("seq", "value"), _json_object(F.col("value"), **CUSTOMER_FIELDS), "__j")
+    parsed = _json_object(messages, **CUSTOMER_FIELDS)
     ok = F.col("__j").isNotNull()
     reason = _json_reason(ok, [
         (F.col("__j.customerId").isNotNull(), "customerId"),

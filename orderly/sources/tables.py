@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderly.session import ship_package
+
 MESSAGE_TABLES = ("user_event_messages", "sensor_messages", "order_messages", "customer_messages")
 
 RAW_TABLES = (
@@ -19,4 +21,5 @@ def table_path(tables_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One raw table, ``<tables_dir>/<name>.parquet``."""
+    ship_package(spark)
     return spark.read.parquet(table_path(tables_dir, name))

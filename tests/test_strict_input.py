@@ -20,9 +20,9 @@ def messages(spark, values):
 
 def test_only_one_json_object_with_the_right_types_is_valid(spark):
     # Deliberately malformed payloads, made up for the test.
-    good = [EVENT, f" \n{EVENT}\t\n", EVENT.replace("}", ',"more":{"userId":1}}')]
+    good = [EVENT, f" \n{EVENT}\t\n", EVENT.replace("}", ',"more":{"userId":1}}'), EVENT.replace("}", ',"lines":[{"n":1} ]}')]
     bad = [EVENT + "}", EVENT + EVENT, f"{EVENT},{EVENT}", f"[{EVENT}]", EVENT.replace('"', "'"), EVENT.replace('"u"', "7"),
-           EVENT.replace('"u"', "{}"), EVENT.replace("10", '"10"'), EVENT.replace("10", "1.5"), EVENT[:-1], None, ""]
+           EVENT.replace('"u"', "{}"), EVENT + '],"b":[1', EVENT + " ]", EVENT + "]}", f"{EVENT}],[{EVENT}", EVENT.replace("10", '"10"'), EVENT.replace("10", "1.5"), EVENT[:-1], None, ""]
     got = M.decode_user_events(messages(spark, good + bad))
     assert sorted(r["seq"] for r in got.valid.collect()) == list(range(len(good)))
     assert sorted(r["seq"] for r in got.invalid.collect()) == list(range(len(good), len(good + bad)))
