@@ -5,7 +5,9 @@ named ``<table>*.parquet`` is part of that table's stream, or the streams
 themselves by table name, such as Kafka topics mapped by
 :func:`orderly.streaming.io.kafka_envelope`.  It processes all that
 is available in micro-batches, and returns its output table read back as a
-batch DataFrame.  Outputs and checkpoints live under ``work`` (by default a
+batch DataFrame.  Jobs whose result depends on the order of arrival, or that have a
+watermark, read a folder's tables in that order, ``batch_rows`` messages at a time; with
+``max_files_per_trigger`` they take the files of a folder as they come in, oldest first.  Outputs and checkpoints live under ``work`` (by default a
 fresh folder below ``spark.checkpoint.dir``); running again with the same
 ``work`` folder continues from the checkpoint without losing or repeating
 rows.  Jobs that decode messages also keep a quarantine stream of the
@@ -29,6 +31,7 @@ from orderly.sources import messages as M
 from orderly.sources.tables import MESSAGE_TABLES
 from orderly.streaming import jobs as J
 from orderly.streaming.io import ENVELOPE, await_all, latest_per_key, read_changelog, run_append, run_changelog, stream_table
+from orderly.streaming.replay import BATCH_ROWS, replay
 
 Source = str | Mapping[str, DataFrame]
 
@@ -39,69 +42,80 @@ def _work(spark: SparkSession, job: str, work: str | None) -> str:
     return (work or run_dir(spark, job)).rstrip("/")
 
 
-def _stream(spark, source, table, max_files, schema=ENVELOPE, whole=False):
-    return stream_table(spark, source, table, schema, max_files, whole) if isinstance(source, str) else source[table]
+def _stream(spark, source, table, max_files, schema=ENVELOPE):
+    return stream_table(spark, source, table, schema, max_files) if isinstance(source, str) else source[table]
 
 
-def _decoded(spark, source, table, base, max_files, running, whole=False):
+def _in_order(spark, source, tables, base, max_files, batch_rows):
+    """Streams by table name, once for each stretch of the input that a job has to work through in turn."""
+    if isinstance(source, str) and not max_files:
+        return replay(spark, source, tables, f"{base}/_arrivals", ENVELOPE, batch_rows)
+    return iter([{t: _stream(spark, source, t, max_files) for t in tables}])
+
+
+def _decoded(stream, table, base, running):
     """The decoded stream of a topic; its undecodable messages stream to ``<base>/quarantine``
-    by a query started now and added to ``running``.  Jobs with a watermark read stored tables ``whole``."""
-    dec = M.DECODERS[table](_stream(spark, source, table, max_files, whole=whole))
+    by a query started now and added to ``running``."""
+    dec = M.DECODERS[table](stream)
     running.append(run_append(dec.invalid.withColumn("topic", F.lit(table)), f"{base}/quarantine/{table}",
                               f"{base}/_checkpoints/quarantine_{table}", wait=False))
     return dec.valid
 
 
 def sensor_rolling_average(spark: SparkSession, source: Source, work: str | None = None, n: int = 5,
-                           max_files_per_trigger: int | None = None) -> DataFrame:
+                           max_files_per_trigger: int | None = None, batch_rows: int = BATCH_ROWS) -> DataFrame:
     """Per valid reading in arrival order: the mean of its sensor's last ``n`` readings and a message."""
     base = _work(spark, "sensor_rolling_average", work)
-    running = []
-    readings = _decoded(spark, source, "sensor_messages", base, max_files_per_trigger, running)
-    running.append(run_append(J.rolling_average(readings, n), f"{base}/out", f"{base}/_checkpoints/out",
-                              wait=False))
-    await_all(running)
+    for streams in _in_order(spark, source, ["sensor_messages"], base, max_files_per_trigger, batch_rows):
+        running = []
+        readings = _decoded(streams["sensor_messages"], "sensor_messages", base, running)
+        running.append(run_append(J.rolling_average(readings, n), f"{base}/out", f"{base}/_checkpoints/out",
+                                  wait=False))
+        await_all(running)
     return spark.read.parquet(f"{base}/out")
 
 
 def user_session_tracking(spark: SparkSession, source: Source, work: str | None = None, gap_ms: int = GAP_MS,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
+                          max_files_per_trigger: int | None = None, batch_rows: int = BATCH_ROWS) -> DataFrame:
     """'started' and 'ended' rows per user in arrival order, with messages."""
     base = _work(spark, "user_session_tracking", work)
-    running = []
-    events = _decoded(spark, source, "user_event_messages", base, max_files_per_trigger, running)
-    running.append(run_append(J.session_tracking(events, gap_ms), f"{base}/out", f"{base}/_checkpoints/out",
-                              wait=False))
-    await_all(running)
+    for streams in _in_order(spark, source, ["user_event_messages"], base, max_files_per_trigger, batch_rows):
+        running = []
+        events = _decoded(streams["user_event_messages"], "user_event_messages", base, running)
+        running.append(run_append(J.session_tracking(events, gap_ms), f"{base}/out", f"{base}/_checkpoints/out",
+                                  wait=False))
+        await_all(running)
     return spark.read.parquet(f"{base}/out")
 
 
 def user_session_timeout(spark: SparkSession, source: Source, work: str | None = None, gap_ms: int = GAP_MS,
-                         delay: str = "3 days", max_files_per_trigger: int | None = None) -> DataFrame:
+                         delay: str = "3 days", max_files_per_trigger: int | None = None, batch_rows: int = BATCH_ROWS) -> DataFrame:
     """Session tracking that also closes idle sessions with 'timeout' once event time passes them.
 
     Events later than the watermark ``delay`` are dropped by the timeout
     operator; a session still open when the input ends stays open.
     """
     base = _work(spark, "user_session_timeout", work)
-    running = []
-    events = _decoded(spark, source, "user_event_messages", base, max_files_per_trigger, running, whole=True)
-    running.append(run_append(J.session_timeout(events, gap_ms, delay), f"{base}/out",
-                              f"{base}/_checkpoints/out", wait=False))
-    await_all(running)
+    for streams in _in_order(spark, source, ["user_event_messages"], base, max_files_per_trigger, batch_rows):
+        running = []
+        events = _decoded(streams["user_event_messages"], "user_event_messages", base, running)
+        running.append(run_append(J.session_timeout(events, gap_ms, delay), f"{base}/out",
+                                  f"{base}/_checkpoints/out", wait=False))
+        await_all(running)
     return spark.read.parquet(f"{base}/out")
 
 
 def order_enrichment(spark: SparkSession, source: Source, work: str | None = None,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
+                     max_files_per_trigger: int | None = None, batch_rows: int = BATCH_ROWS) -> DataFrame:
     """Each order at once with the customer's latest record or as pending; a notice per record."""
     base = _work(spark, "order_enrichment", work)
-    running = []
-    orders = _decoded(spark, source, "order_messages", base, max_files_per_trigger, running)
-    customers = _decoded(spark, source, "customer_messages", base, max_files_per_trigger, running)
-    running.append(run_append(J.order_enrichment(orders, customers), f"{base}/out",
-                              f"{base}/_checkpoints/out", wait=False))
-    await_all(running)
+    for streams in _in_order(spark, source, ["order_messages", "customer_messages"], base, max_files_per_trigger, batch_rows):
+        running = []
+        orders = _decoded(streams["order_messages"], "order_messages", base, running)
+        customers = _decoded(streams["customer_messages"], "customer_messages", base, running)
+        running.append(run_append(J.order_enrichment(orders, customers), f"{base}/out",
+                                  f"{base}/_checkpoints/out", wait=False))
+        await_all(running)
     return spark.read.parquet(f"{base}/out")
 
 
@@ -136,7 +150,7 @@ def stream_event_type_counts(spark: SparkSession, source: Source, work: str | No
     """Running count of valid events per user and event type; returns the latest counts."""
     base = _work(spark, "stream_event_type_counts", work)
     running = []
-    events = _decoded(spark, source, "user_event_messages", base, max_files_per_trigger, running)
+    events = _decoded(_stream(spark, source, "user_event_messages", max_files_per_trigger), "user_event_messages", base, running)
     running.append(run_changelog(J.keyed_counts(events, ["user_id", "event_type"]), f"{base}/counts",
                                  f"{base}/_checkpoints/counts", wait=False))
     await_all(running)
@@ -145,14 +159,15 @@ def stream_event_type_counts(spark: SparkSession, source: Source, work: str | No
 
 
 def stream_event_windows(spark: SparkSession, source: Source, work: str | None = None, size: str = "5 minutes",
-                         delay: str = "3 days", max_files_per_trigger: int | None = None) -> DataFrame:
+                         delay: str = "3 days", max_files_per_trigger: int | None = None, batch_rows: int = BATCH_ROWS) -> DataFrame:
     """Valid events per event type in tumbling event-time windows; returns the final counts."""
     base = _work(spark, "stream_event_windows", work)
-    running = []
-    events = _decoded(spark, source, "user_event_messages", base, max_files_per_trigger, running, whole=True)
-    running.append(run_changelog(J.window_counts(events, size, delay=delay), f"{base}/counts",
-                                 f"{base}/_checkpoints/counts", wait=False))
-    await_all(running)
+    for streams in _in_order(spark, source, ["user_event_messages"], base, max_files_per_trigger, batch_rows):
+        running = []
+        events = _decoded(streams["user_event_messages"], "user_event_messages", base, running)
+        running.append(run_changelog(J.window_counts(events, size, delay=delay), f"{base}/counts",
+                                     f"{base}/_checkpoints/counts", wait=False))
+        await_all(running)
     return latest_per_key(spark, f"{base}/counts", ["event_type", "window_start"],
                           "event_type string, window_start timestamp, window_end timestamp, n bigint").select(
         "event_type", "window_start", "window_end", "n")
@@ -160,21 +175,22 @@ def stream_event_windows(spark: SparkSession, source: Source, work: str | None =
 
 def stream_sliding_event_windows(spark: SparkSession, source: Source, work: str | None = None,
                                  size: str = "10 minutes", slide: str = "5 minutes", delay: str = "3 days",
-                                 max_files_per_trigger: int | None = None) -> DataFrame:
+                                 max_files_per_trigger: int | None = None, batch_rows: int = BATCH_ROWS) -> DataFrame:
     """Valid events and distinct users per event type in sliding windows; returns the final counts."""
     base = _work(spark, "stream_sliding_event_windows", work)
-    running = []
-    events = _decoded(spark, source, "user_event_messages", base, max_files_per_trigger, running, whole=True)
-    running.append(run_changelog(J.window_counts(events, size, slide, delay, distinct_users=True),
-                                 f"{base}/counts", f"{base}/_checkpoints/counts", wait=False))
-    await_all(running)
+    for streams in _in_order(spark, source, ["user_event_messages"], base, max_files_per_trigger, batch_rows):
+        running = []
+        events = _decoded(streams["user_event_messages"], "user_event_messages", base, running)
+        running.append(run_changelog(J.window_counts(events, size, slide, delay, distinct_users=True),
+                                     f"{base}/counts", f"{base}/_checkpoints/counts", wait=False))
+        await_all(running)
     return latest_per_key(spark, f"{base}/counts", ["event_type", "window_start"],
                           "event_type string, window_start timestamp, window_end timestamp, n bigint, "
                           "n_users bigint").select("event_type", "window_start", "window_end", "n", "n_users")
 
 
 def stream_session_summary(spark: SparkSession, source: Source, work: str | None = None, gap_ms: int = GAP_MS,
-                           delay: str = "3 days", max_files_per_trigger: int | None = None) -> DataFrame:
+                           delay: str = "3 days", max_files_per_trigger: int | None = None, batch_rows: int = BATCH_ROWS) -> DataFrame:
     """Event-time sessions per user over the stream: first and last event time and count.
 
     The result is every session the watermark has closed plus each user's
@@ -182,11 +198,12 @@ def stream_session_summary(spark: SparkSession, source: Source, work: str | None
     the input are included.
     """
     base = _work(spark, "stream_session_summary", work)
-    running = []
-    events = _decoded(spark, source, "user_event_messages", base, max_files_per_trigger, running, whole=True)
-    running.append(run_changelog(J.session_summary(events, gap_ms, delay), f"{base}/sessions",
-                                 f"{base}/_checkpoints/sessions", wait=False))
-    await_all(running)
+    for streams in _in_order(spark, source, ["user_event_messages"], base, max_files_per_trigger, batch_rows):
+        running = []
+        events = _decoded(streams["user_event_messages"], "user_event_messages", base, running)
+        running.append(run_changelog(J.session_summary(events, gap_ms, delay), f"{base}/sessions",
+                                     f"{base}/_checkpoints/sessions", wait=False))
+        await_all(running)
     return final_sessions(spark, f"{base}/sessions")
 
 

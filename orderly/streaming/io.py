@@ -31,26 +31,26 @@ from pyspark.sql.types import StructType
 ENVELOPE = ("seq bigint, part_no int, msg_offset bigint, msg_time timestamp_ntz, "
             "msg_key string, value string")
 
-#: Bytes of files in a micro-batch, so that the share of a busy key fits in one task.
+#: Bytes of files in a micro-batch.
 MICRO_BATCH = 4 << 30
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, schema: StructType | str | None = None,
-                 max_files_per_trigger: int | None = None, whole: bool = False) -> DataFrame:
+                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files named ``<name>.parquet`` or ``<name>/*.parquet`` in ``folder``.
 
     The schema is declared (given, or taken once from the table) as file
     streams require.  A missing table is an error.  Micro-batches take
-    ``max_files_per_trigger`` files, or else about :data:`MICRO_BATCH` bytes.
-    With ``whole``, one takes all files present: files are read by age, and where
-    they don't follow the order of arrival, a watermark between them would drop rows.
+    ``max_files_per_trigger`` files, or else about :data:`MICRO_BATCH` bytes, oldest
+    files first.  Where results depend on the order of arrival and files don't follow it,
+    use :func:`orderly.streaming.replay.replay`.
     """
     path = f"{folder.rstrip('/')}/{name}*.parquet"
     found = spark.read.parquet(path).schema
     r = spark.readStream.schema(found if schema is None else schema)
     if max_files_per_trigger:
         return r.option("maxFilesPerTrigger", str(max_files_per_trigger)).parquet(path)
-    return (r if whole else r.option("maxBytesPerTrigger", str(MICRO_BATCH))).parquet(path)
+    return r.option("maxBytesPerTrigger", str(MICRO_BATCH)).parquet(path)
 
 
 def kafka_envelope(kafka: DataFrame, seq_header: str = "seq") -> DataFrame:

@@ -199,5 +199,18 @@ def test_stored_tables_of_any_layout_lose_nothing_to_the_watermark(spark, tmp_pa
     assert total(ST.stream_event_windows(spark, str(tmp_path), work=str(tmp_path / "a")), "n") == 480
     assert total(ST.stream_session_summary(spark, str(tmp_path), work=str(tmp_path / "b")), "n_events") == 480
     assert ST.user_session_timeout(spark, str(tmp_path), work=str(tmp_path / "c")).where("kind = 'started'").count() == 480
+    assert total(ST.stream_event_windows(spark, str(tmp_path), work=str(tmp_path / "e"), batch_rows=100), "n") == 480
     with pytest.warns(UserWarning, match="later than the watermark"):
         ST.stream_event_windows(spark, str(tmp_path), work=str(tmp_path / "d"), max_files_per_trigger=1)
+
+
+@pytest.mark.parametrize("job", [ST.sensor_rolling_average, ST.user_session_tracking, ST.order_enrichment, ST.stream_session_summary])
+def test_results_do_not_depend_on_file_layout_or_batch_size(spark, small, tmp_path, job):
+    tables = {ST.sensor_rolling_average: ["sensor_messages"], ST.order_enrichment: ["order_messages", "customer_messages"]}.get(job, ["user_event_messages"])
+    whole = {t: spark.read.parquet(f"{small}/{t}.parquet") for t in tables}
+    middle = whole[tables[0]].approxQuantile("seq", [0.6], 0)[0]
+    for k, early in enumerate((F.col("seq") <= middle, F.col("seq") > middle)):
+        for t, df in whole.items():  # each file spans its whole half, and the table grows between two runs
+            df.where(early).repartition(3, "msg_offset").write.parquet(f"{tmp_path}/tables/{t}-{k}.parquet")
+        got = job(spark, f"{tmp_path}/tables", work=f"{tmp_path}/work", batch_rows=1 + whole[tables[0]].count() // 4)
+    assert_same_rows(spark_rows(got), spark_rows(job(spark, small, work=f"{tmp_path}/whole")))
