@@ -17,12 +17,17 @@ messages that do not decode.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
 from orderly.functions.time import millis_to_timestamp
+from orderly.operators.ordered import numeric_key
+from orderly.plans.messages import CUSTOMERS_SQL, ORDERS_SQL, SENSOR_READINGS_SQL
 from orderly.plans.messages import USER_EVENTS_SQL as _EVENTS
+from orderly.plans.orders import ORDER_ENRICHMENT_BY_EVENT_TIME_SQL
 from orderly.plans.sessions import USER_SESSION_EVENTS_BATCH_SQL as _SESSION_ROWS
 from orderly.plans.sessions import USER_SESSION_SUMMARY_SQL
 from orderly.plans.text import WORD_COUNT_SQL
@@ -30,6 +35,7 @@ from orderly.session import run_dir
 from orderly.sources import messages as M
 from orderly.sources.tables import MESSAGE_TABLES
 from orderly.streaming import jobs as J
+from orderly.streaming.held import completed_orders, final_matches, first_arrivals, held_orders, rocksdb_state, versions_by_time
 from orderly.streaming.io import ENVELOPE, await_all, latest_per_key, read_changelog, run_append, run_changelog, stream_table
 from orderly.streaming.replay import BATCH_ROWS, replay
 
@@ -53,10 +59,10 @@ def _in_order(spark, source, tables, base, max_files, batch_rows):
     return iter([{t: _stream(spark, source, t, max_files) for t in tables}])
 
 
-def _decoded(stream, table, base, running):
+def _decoded(stream, table, base, running, keep=()):
     """The decoded stream of a topic; its undecodable messages stream to ``<base>/quarantine``
     by a query started now and added to ``running``."""
-    dec = M.DECODERS[table](stream)
+    dec = M.DECODERS[table](stream, keep)
     running.append(run_append(dec.invalid.withColumn("topic", F.lit(table)), f"{base}/quarantine/{table}",
                               f"{base}/_checkpoints/quarantine_{table}", wait=False))
     return dec.valid
@@ -181,12 +187,13 @@ def stream_sliding_event_windows(spark: SparkSession, source: Source, work: str
     for streams in _in_order(spark, source, ["user_event_messages"], base, max_files_per_trigger, batch_rows):
         running = []
         events = _decoded(streams["user_event_messages"], "user_event_messages", base, running)
-        running.append(run_changelog(J.window_counts(events, size, slide, delay, distinct_users=True),
+        running.append(run_changelog(J.window_counts(events, size, slide, delay, by=("event_type", "user_id")),
                                      f"{base}/counts", f"{base}/_checkpoints/counts", wait=False))
         await_all(running)
-    return latest_per_key(spark, f"{base}/counts", ["event_type", "window_start"],
-                          "event_type string, window_start timestamp, window_end timestamp, n bigint, "
-                          "n_users bigint").select("event_type", "window_start", "window_end", "n", "n_users")
+    # State holds a count for each user of a window, never the set of them; users are counted here.
+    users = latest_per_key(spark, f"{base}/counts", ["event_type", "user_id", "window_start"],
+                           "event_type string, user_id string, window_start timestamp, window_end timestamp, n bigint")
+    return users.groupBy("event_type", "window_start", "window_end").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("n_users"))
 
 
 def stream_session_summary(spark: SparkSession, source: Source, work: str | None = None, gap_ms: int = GAP_MS,
@@ -222,6 +229,71 @@ def final_sessions(spark: SparkSession, path: str) -> DataFrame:
                        millis_to_timestamp(F.col("last_ms")).alias("last_ts"), F.col("n_events").cast("long"))
 
 
+def order_ledger(spark: SparkSession, source: Source, work: str | None = None,
+                 max_files_per_trigger: int | None = None, batch_rows: int = BATCH_ROWS) -> DataFrame:
+    """Every order once, as it first arrived, however often and however late the queue delivers it again."""
+    base = _work(spark, "order_ledger", work)
+    for streams in _in_order(spark, source, ["order_messages"], base, max_files_per_trigger, batch_rows):
+        running = []
+        orders = _decoded(streams["order_messages"], "order_messages", base, running)
+        with rocksdb_state(spark):
+            running.append(run_append(first_arrivals(orders, "order_id"), f"{base}/out", f"{base}/_checkpoints/out", wait=False))
+        await_all(running)
+    return spark.read.parquet(f"{base}/out").select("order_id", "customer_id", "amount", "ts_ms", "seq")
+
+
+def _orders_and_customers(change, spark, source, base, max_files, batch_rows):
+    """Run a stream over both topics, decoded with their time of arrival, and return the changes it has written."""
+    for streams in _in_order(spark, source, ["order_messages", "customer_messages"], base, max_files, batch_rows):
+        running = []
+        orders, customers = (
+            _decoded(streams[t], t, base, running, ["msg_time"]).withColumn("arrived", numeric_key(F.col("msg_time"), TimestampNTZType())).drop("msg_time")
+            for t in ("order_messages", "customer_messages"))
+        with rocksdb_state(spark):
+            running.append(run_append(change(orders, customers), f"{base}/changes", f"{base}/_checkpoints/changes", wait=False))
+        await_all(running)
+    return spark.read.parquet(f"{base}/changes")
+
+
+def pending_order_followup(spark: SparkSession, source: Source, work: str | None = None,
+                           max_files_per_trigger: int | None = None, batch_rows: int = BATCH_ROWS) -> DataFrame:
+    """Orders that arrived before any record of their customer, each with the first record that came, and how long it waited."""
+    base = _work(spark, "pending_order_followup", work)
+    changes = _orders_and_customers(held_orders, spark, source, base, max_files_per_trigger, batch_rows)
+    return completed_orders(changes).select("seq", "order_id", "customer_id", "amount", "customer_seq", "name", "email", "waited_us")
+
+
+def stream_order_enrichment_by_event_time(spark: SparkSession, source: Source, work: str | None = None, keep_days: int = 7,
+                                          max_files_per_trigger: int | None = None, batch_rows: int = BATCH_ROWS) -> DataFrame:
+    """Every order with the customer record current at the order's own time, corrected when that record comes late.
+
+    A record corrects the orders that arrived up to ``keep_days`` before it.
+    """
+    base = _work(spark, "stream_order_enrichment_by_event_time", work)
+    return final_matches(_orders_and_customers(partial(versions_by_time, keep_days=keep_days), spark, source, base, max_files_per_trigger, batch_rows))
+
+
+def queue_records(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The stored message tables as one stream with the columns of a queue source."""
+    tables = [stream_table(spark, folder, t, ENVELOPE, max_files_per_trigger).withColumn("topic", F.lit(t)) for t in MESSAGE_TABLES]
+    return reduce(DataFrame.unionByName, tables).select(
+        "topic", F.encode("msg_key", "UTF-8").alias("key"), F.encode("value", "UTF-8").alias("value"), F.col("part_no").alias("partition"),
+        F.col("msg_offset").alias("offset"), F.col("msg_time").cast("timestamp").alias("timestamp"))
+
+
+def queue_topic_health(spark: SparkSession, source: str | DataFrame, work: str | None = None,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Per topic and hour of arrival: messages, undecodable ones and the longest delay.
+
+    ``source`` is a folder of message tables or one stream that carries all topics.
+    """
+    base = _work(spark, "queue_topic_health", work)
+    records = queue_records(spark, source, max_files_per_trigger) if isinstance(source, str) else source
+    run_changelog(J.topic_health(records), f"{base}/hours", f"{base}/_checkpoints/hours")
+    return latest_per_key(spark, f"{base}/hours", ["topic", "hour_start"],
+                          "topic string, hour_start timestamp, n_messages bigint, n_invalid bigint, max_delay_ms bigint")
+
+
 # DuckDB statements of the final results, over the tables as views.
 
 STREAM_WORD_COUNT_SQL = WORD_COUNT_SQL
@@ -260,3 +332,27 @@ SELECT user_id, kind, seq, n_events,
                  ELSE 'Session ended for user ' || user_id || ' with ' || n_events || ' events' END AS message
 FROM ({_SESSION_ROWS}) WHERE kind <> 'timeout'
 """
+
+ORDER_LEDGER_SQL = f"""
+SELECT order_id, r.customer_id, r.amount, r.ts_ms, r.seq FROM (
+  SELECT order_id, min_by({{'customer_id': customer_id, 'amount': amount, 'ts_ms': ts_ms, 'seq': seq}}, seq) AS r
+  FROM ({ORDERS_SQL}) GROUP BY order_id)
+"""
+
+PENDING_ORDER_FOLLOWUP_SQL = f"""
+WITH first AS (SELECT customer_id, min_by({{'seq': seq, 'name': name, 'email': email}}, seq) AS r FROM ({CUSTOMERS_SQL}) GROUP BY customer_id)
+SELECT o.seq, o.order_id, o.customer_id, o.amount, r.seq AS customer_seq, r.name, r.email,
+       epoch_us(cm.msg_time) - epoch_us(om.msg_time) AS waited_us
+FROM ({ORDERS_SQL}) o JOIN order_messages om ON om.seq = o.seq
+LEFT JOIN first ON first.customer_id = o.customer_id LEFT JOIN customer_messages cm ON cm.seq = r.seq
+WHERE r.seq IS NULL OR r.seq > o.seq
+"""
+
+STREAM_ORDER_ENRICHMENT_BY_EVENT_TIME_SQL = ORDER_ENRICHMENT_BY_EVENT_TIME_SQL
+
+_VALID = {"user_event_messages": _EVENTS, "sensor_messages": SENSOR_READINGS_SQL, "order_messages": ORDERS_SQL, "customer_messages": CUSTOMERS_SQL}
+QUEUE_TOPIC_HEALTH_SQL = " UNION ALL ".join(f"""
+SELECT '{topic}' AS topic, date_trunc('hour', m.msg_time) AS hour_start, count(*) AS n_messages, count(*) - count(v.seq) AS n_invalid,
+       max(epoch_us(m.msg_time) // 1000 - v.ts_ms) AS max_delay_ms
+FROM {topic} m LEFT JOIN ({valid}) v ON v.seq = m.seq GROUP BY 1, 2
+""" for topic, valid in _VALID.items())

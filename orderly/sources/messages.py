@@ -14,10 +14,13 @@ Payload rules:
 * user events, orders and customers are JSON objects; required fields must
   be present, non-null and of the right JSON type (a quoted number is not a
   number), other keys are ignored.
+
+Decoders take the names of envelope columns to ``keep`` beside the decoded fields.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -68,9 +71,9 @@ def _first_failure(*checks: tuple[Column, str]) -> Column:
     return e
 
 
-def decode_sensor_readings(messages: DataFrame) -> Decoded:
+def decode_sensor_readings(messages: DataFrame, keep: Sequence[str] = ()) -> Decoded:
     """``seq, sensor_id, value double, ts_ms bigint`` from comma-separated payloads."""
-    fields = once(messages.select("seq", "value"), F.split(F.col("value"), ",", -1), "__parts")
+    fields = once(messages.select("seq", "value", *keep), F.split(F.col("value"), ",", -1), "__parts")
     parts = F.col("__parts")
     raw_value = F.trim(F.get(parts, 1), F.lit(" "))
     raw_ts = F.get(parts, 2)
@@ -87,12 +90,12 @@ def decode_sensor_readings(messages: DataFrame) -> Decoded:
         (F.col("__r.t").isNotNull(), "timestamp"),
     )
     return _split(parsed, reason, [
-        F.col("seq"), F.col("__r.id").alias("sensor_id"), F.col("__r.v").alias("value"),
+        F.col("seq"), *map(F.col, keep), F.col("__r.id").alias("sensor_id"), F.col("__r.v").alias("value"),
         F.col("__r.t").alias("ts_ms")])
 
 
-def _json_object(messages: DataFrame, **fields: str) -> DataFrame:
-    """``seq``, ``value`` and ``__j``: the named fields of a payload that is one JSON object.
+def _json_object(messages: DataFrame, keep: Sequence[str] = (), **fields: str) -> DataFrame:
+    """``seq``, ``value``, the columns ``keep`` and ``__j``: the named fields of a payload that is one JSON object.
 
     A field is NULL unless it has the JSON type given for it, and ``__j`` is NULL unless the
     payload is one object.  The parser stops at the end of the first value, so the payload is
@@ -102,7 +105,7 @@ def _json_object(messages: DataFrame, **fields: str) -> DataFrame:
     """
     value = F.col("value")
     closes = value.contains("]") & value.rlike(r"\}\s*\]") & F.try_parse_json(F.concat(F.lit('{"a":'), value, F.lit("}"))).isNull()
-    parsed = once(messages.select("seq", "value"), F.when(~closes, F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))), "__v")
+    parsed = once(messages.select("seq", "value", *keep), F.when(~closes, F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))), "__v")
 
     def at(path: str, kind: str = "variant") -> Column:
         return F.try_variant_get("__v", path, kind)
@@ -127,9 +130,9 @@ def _finite(c: Column) -> Column:
     return ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
 
 
-def decode_user_events(messages: DataFrame) -> Decoded:
+def decode_user_events(messages: DataFrame, keep: Sequence[str] = ()) -> Decoded:
     """``seq, user_id, event_type, ts_ms, event_time`` from JSON user events."""
-    parsed = _json_object(messages, **USER_EVENT_FIELDS)
+    parsed = _json_object(messages, keep, **USER_EVENT_FIELDS)
     ok = F.col("__j").isNotNull()
     reason = _json_reason(ok, [
         (F.col("__j.userId").isNotNull(), "userId"),
@@ -137,13 +140,13 @@ def decode_user_events(messages: DataFrame) -> Decoded:
         (F.col("__j.timestamp").isNotNull(), "timestamp"),
     ])
     return _split(parsed, reason, [
-        F.col("seq"), F.col("__j.userId").alias("user_id"), F.col("__j.eventType").alias("event_type"),
+        F.col("seq"), *map(F.col, keep), F.col("__j.userId").alias("user_id"), F.col("__j.eventType").alias("event_type"),
         F.col("__j.timestamp").alias("ts_ms"), millis_to_timestamp(F.col("__j.timestamp")).alias("event_time")])
 
 
-def decode_orders(messages: DataFrame) -> Decoded:
+def decode_orders(messages: DataFrame, keep: Sequence[str] = ()) -> Decoded:
     """``seq, order_id, customer_id, amount double, ts_ms`` from JSON orders."""
-    parsed = _json_object(messages, **ORDER_FIELDS)
+    parsed = _json_object(messages, keep, **ORDER_FIELDS)
     ok = F.col("__j").isNotNull()
     reason = _json_reason(ok, [
         (F.col("__j.orderId").isNotNull(), "orderId"),
@@ -152,23 +155,45 @@ def decode_orders(messages: DataFrame) -> Decoded:
         (F.col("__j.timestamp").isNotNull(), "timestamp"),
     ])
     return _split(parsed, reason, [
-        F.col("seq"), F.col("__j.orderId").alias("order_id"), F.col("__j.customerId").alias("customer_id"),
+        F.col("seq"), *map(F.col, keep), F.col("__j.orderId").alias("order_id"), F.col("__j.customerId").alias("customer_id"),
         F.col("__j.amount").alias("amount"), F.col("__j.timestamp").alias("ts_ms")])
 
 
-def decode_customer_updates(messages: DataFrame) -> Decoded:
+def decode_customer_updates(messages: DataFrame, keep: Sequence[str] = ()) -> Decoded:
     """``seq, customer_id, name, email, ts_ms`` from JSON customer records."""
-    parsed = _json_object(messages, **CUSTOMER_FIELDS)
+    parsed = _json_object(messages, keep, **CUSTOMER_FIELDS)
     ok = F.col("__j").isNotNull()
     reason = _json_reason(ok, [
         (F.col("__j.customerId").isNotNull(), "customerId"),
         (F.col("__j.timestamp").isNotNull(), "timestamp"),
     ])
     return _split(parsed, reason, [
-        F.col("seq"), F.col("__j.customerId").alias("customer_id"), F.col("__j.name").alias("name"),
+        F.col("seq"), *map(F.col, keep), F.col("__j.customerId").alias("customer_id"), F.col("__j.name").alias("name"),
         F.col("__j.email").alias("email"), F.col("__j.timestamp").alias("ts_ms")])
 
 
+def payload_time(records: DataFrame, topic: str = "topic") -> DataFrame:
+    """Add ``payload_ms``: the payload's time if the record is valid for its topic, else NULL.
+
+    For streams that carry several topics; ``value`` is the payload text.
+    """
+    text = F.col("value")
+    parts = F.split(text, ",", -1)
+    reading, at = F.trim(F.get(parts, 1), F.lit(" ")), F.get(parts, 2)
+    from_text = F.when(reading.rlike(DOUBLE_TEXT) & at.rlike(INTEGER_TEXT), at.try_cast("bigint"))
+    others = [c for c in records.columns if c not in ("seq", "value")]
+    parsed = _json_object(records if "seq" in records.columns else records.withColumn("seq", F.lit(None).cast("long")), others,
+                          **(USER_EVENT_FIELDS | ORDER_FIELDS))
+    required = {"user_event_messages": ["userId", "eventType"], "order_messages": ["orderId", "customerId", "amount"], "customer_messages": ["customerId"]}
+    by_topic = F.when(F.col(topic) == "sensor_messages", from_text)
+    for name, fields in required.items():
+        complete = F.col(f"__j.{fields[0]}").isNotNull()
+        for field in fields[1:]:
+            complete &= F.col(f"__j.{field}").isNotNull()
+        by_topic = by_topic.when((F.col(topic) == name) & complete, F.col("__j.timestamp"))
+    return parsed.select(*records.columns, by_topic.alias("payload_ms"))
+
+
 DECODERS = {
     "sensor_messages": decode_sensor_readings,
     "user_event_messages": decode_user_events,

@@ -1,0 +1,219 @@
+"""Keyed state that outlives micro-batches: first arrivals, held orders and versions by event time.
+
+These processors run with ``transformWithState``.  Their state lies in the RocksDB store, so
+it may exceed an executor's memory, and lists are appended to without being read.  Rows of a
+key come as an iterator in no given order, so none of the processors keeps all of them.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor
+
+PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+#: Rows sent to the state store at a time.
+BLOCK = 1000
+
+
+@contextmanager
+def rocksdb_state(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in RocksDB; the session's setting comes back afterwards."""
+    before = spark.conf.get(PROVIDER)
+    spark.conf.set(PROVIDER, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(PROVIDER, before)
+
+
+class FirstArrival(StatefulProcessor):
+    """Passes on the row of a key with the smallest ``seq``, once, and remembers the key for good."""
+
+    def init(self, handle) -> None:
+        self.seen = handle.getValueState("seen", "seq long")
+
+    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        first = min(rows, key=lambda row: row["seq"])
+        if not self.seen.exists():
+            self.seen.update((first["seq"],))
+            yield first
+
+    def close(self) -> None:
+        pass
+
+
+def first_arrivals(rows: DataFrame, key: str) -> DataFrame:
+    """Each key's first row by ``seq``, written once however often the key comes again."""
+    return rows.groupBy(key).transformWithState(FirstArrival(), rows.schema, "Append", "None")
+
+
+class Blocks:
+    """Appends to a list state in blocks."""
+
+    def __init__(self, state):
+        self.state, self.rows = state, []
+
+    def add(self, row: tuple) -> None:
+        self.rows.append(row)
+        if len(self.rows) >= BLOCK:
+            self.flush()
+
+    def flush(self) -> None:
+        if self.rows:
+            self.state.appendList(self.rows)
+            self.rows = []
+
+
+def both_sides(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Orders and customer records in one frame; an order has an ``order_id``, a record has none."""
+    return orders.unionByName(customers, allowMissingColumns=True)
+
+
+WAITING = "seq long, order_id string, amount double, arrived long"
+HELD = "seq long, order_id string, customer_id string, amount double, customer_seq long, name string, email string, waited_us long"
+
+
+class HeldOrders(StatefulProcessor):
+    """Holds the orders of a customer without a record, and completes them when the first one arrives.
+
+    An order is passed on as pending at once, and a second time when it is completed.
+    """
+
+    def init(self, handle) -> None:
+        self.record = handle.getValueState("record", "seq long, name string, email string, arrived long")
+        self.waiting = handle.getListState("waiting", WAITING)
+
+    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        (customer,) = key
+        known = self.record.get() if self.record.exists() else None
+        first, blocks = None, Blocks(self.waiting)
+        for row in rows:
+            if row["order_id"] is None:
+                if first is None or row["seq"] < first[0]:
+                    first = (row["seq"], row["name"], row["email"], row["arrived"])
+            elif known is None:
+                order = (row["seq"], row["order_id"], row["amount"], row["arrived"])
+                blocks.add(order)
+                yield self.out(customer, order, None)
+        if known is None and first is not None:
+            blocks.flush()
+            for order in self.waiting.get():
+                yield self.out(customer, order, first)
+            self.waiting.clear()
+            self.record.update(first)
+        blocks.flush()
+
+    @staticmethod
+    def out(customer: str, order: tuple, record: tuple | None) -> Row:
+        seq, order_id, amount, arrived = order
+        completed = (None,) * 4 if record is None else (*record[:3], record[3] - arrived)
+        return Row(seq=seq, order_id=order_id, customer_id=customer, amount=amount, customer_seq=completed[0], name=completed[1],
+                   email=completed[2], waited_us=completed[3])
+
+    def close(self) -> None:
+        pass
+
+
+def held_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Changes of orders that arrived before any record of their customer; see :func:`completed_orders`.
+
+    Both inputs have ``seq``, ``customer_id`` and ``arrived``, the time of arrival in microseconds.
+    """
+    return both_sides(orders, customers).groupBy("customer_id").transformWithState(HeldOrders(), HELD, "Append", "None")
+
+
+def completed_orders(changes: DataFrame) -> DataFrame:
+    """One row for each order that had to wait.
+
+    An order that came in the same micro-batch as its customer's first record, but after it, has been
+    compared with that record too; it never waited.
+    """
+    rest = [c for c in changes.columns if c != "seq"]
+    last = changes.groupBy("seq").agg(F.max_by(F.struct(*rest), F.coalesce("customer_seq", F.lit(-1))).alias("r")).select("seq", "r.*")
+    return last.where(F.col("customer_seq").isNull() | (F.col("customer_seq") > F.col("seq")))
+
+
+VERSION = "ts_ms long, seq long, name string, email string"
+RECENT = "seq long, order_id string, amount double, ts_ms long, arrived long"
+MATCHED = "seq long, order_id string, customer_id string, amount double, record_ts long, record_seq long, name string, email string"
+
+
+def current(versions: Iterable[tuple], ts: int) -> tuple | None:
+    """The version with the greatest time and ``seq`` that is not later than ``ts``."""
+    return max((v for v in versions if v[0] <= ts), key=lambda v: v[:2], default=None)
+
+
+class VersionsByTime(StatefulProcessor):
+    """Matches each order with the customer record current at its own time, and again when a late record changes that.
+
+    Orders are kept for ``keep_ms`` after their arrival; a record that comes later than that
+    leaves them as they are.
+    """
+
+    def __init__(self, keep_ms: int):
+        self.keep_ms = keep_ms
+
+    def init(self, handle) -> None:
+        self.handle = handle
+        self.versions = handle.getListState("versions", VERSION)
+        self.recent = handle.getListState("recent", RECENT)
+
+    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        (customer,) = key
+        known, new, blocks, oldest = [tuple(v) for v in self.versions.get()], [], Blocks(self.recent), None
+        idle = not self.recent.exists()
+        for row in rows:
+            if row["order_id"] is None:
+                new.append((row["ts_ms"], row["seq"], row["name"], row["email"]))
+            else:
+                order = (row["seq"], row["order_id"], row["amount"], row["ts_ms"], row["arrived"] // 1000)
+                oldest = order[4] if oldest is None else min(oldest, order[4])
+                blocks.add(order)
+                yield self.out(customer, order, current(known, order[3]))
+        blocks.flush()
+        if new:
+            self.versions.appendList(new)
+            for order in self.recent.get():
+                before, after = current(known, order[3]), current(new, order[3])
+                if after is not None and (before is None or after[:2] > before[:2]):
+                    yield self.out(customer, order, after)
+        if idle and oldest is not None:
+            self.handle.registerTimer(max(oldest + self.keep_ms, timerValues.getCurrentWatermarkInMs() + 1))
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
+        now = timerValues.getCurrentWatermarkInMs()
+        left = [tuple(order) for order in self.recent.get() if order[4] + self.keep_ms > now]
+        self.recent.put(left) if left else self.recent.clear()
+        if left:
+            self.handle.registerTimer(min(order[4] for order in left) + self.keep_ms)
+        return iter(())
+
+    @staticmethod
+    def out(customer: str, order: tuple, version: tuple | None) -> Row:
+        ts, seq, name, email = version or (None,) * 4
+        return Row(seq=order[0], order_id=order[1], customer_id=customer, amount=order[2], record_ts=ts, record_seq=seq, name=name, email=email)
+
+    def close(self) -> None:
+        pass
+
+
+def versions_by_time(orders: DataFrame, customers: DataFrame, keep_days: int = 7) -> DataFrame:
+    """Matches of orders with customer records by event time, as changes; see :func:`final_matches`.
+
+    Both inputs have ``seq``, ``customer_id``, ``ts_ms`` and ``arrived``, the time of arrival in
+    microseconds.  The watermark follows the arrivals, so no row is too late for it.
+    """
+    rows = both_sides(orders, customers).withColumn("arrival", F.timestamp_micros("arrived")).withWatermark("arrival", "1 minute")
+    return rows.groupBy("customer_id").transformWithState(VersionsByTime(keep_days * 86_400_000), MATCHED, "Append", "EventTime")
+
+
+def final_matches(changes: DataFrame) -> DataFrame:
+    """Every order with the latest of the records that it was matched with, or as pending."""
+    rest = [c for c in changes.columns if c != "seq"]
+    last = changes.groupBy("seq").agg(F.max_by(F.struct(*rest), F.struct("record_ts", "record_seq")).alias("r")).select("seq", "r.*")
+    status = F.when(F.col("record_seq").isNull(), "pending").otherwise("enriched")
+    return last.select("seq", "order_id", "customer_id", "amount", status.alias("status"), "name", "email")

@@ -129,3 +129,18 @@ def test_backfill_in_place_keeps_partly_filled_dates(spark, tmp_path):
     assert sorted((r.snapshot_date.day, r.repo) for r in new) == [(1, "org/b"), (2, "org/a"), (2, "org/b")]
     kept = spark.read.parquet(table)
     assert kept.count() == 4 and kept.where("stars = 1").count() == 1
+
+
+def test_daily_runs_load_whole_runs_once_and_report_each(spark, tmp_path):
+    # Made-up answers: run 1 is good, with one incomplete record; run 2 has a failing request; run 3 holds no record.
+    answers = [(1, 1, "a", 200, '[{"id":1,"name":"x","value":10},{"id":1,"name":"x","value":10},{"id":2,"name":null,"value":1}]'), (2, 1, "b", 200, "[]"),
+               (3, 2, "c", 200, '[{"id":3,"name":"y","value":5}]'), (4, 2, "d", 503, None), (5, 3, "e", 200, "[]")]
+    by_url = {url: (status, body) for _, _, url, status, body in answers}
+    table = spark.createDataFrame([a[:3] for a in answers], "request_id long, run_id long, url string")
+    table.write.parquet(f"{tmp_path}/tables/api_responses.parquet")
+    for _ in range(2):  # the second time, both runs are there already
+        report = A.api_daily_runs(spark, f"{tmp_path}/tables", target_path=f"{tmp_path}/target", fetch=lambda url: by_url[url])
+        assert sorted(map(tuple, report.collect())) == [(1, "loaded", 2, 0, 3, 2, 24.0), (2, "failed", 2, 1, 0, 0, 0.0), (3, "loaded", 1, 0, 0, 0, 0.0)]
+        target = spark.read.parquet(f"{tmp_path}/target")
+        assert sorted((r["run_id"], r["id"], r["value"]) for r in target.collect()) == [(1, 1, 12.0), (1, 1, 12.0)]
+        assert target.select("processed_at").distinct().count() == 1
