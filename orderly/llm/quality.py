@@ -150,11 +150,16 @@ def quality_report(docs: DataFrame, rules: dict[str, Rule] = RULES, sample: int
 
 
 def keep_good(docs: DataFrame, rules: dict[str, Rule] = RULES, sample: int = 2000, text: str = "text") -> DataFrame:
-    """The rows, with all their columns, that no rule rejects."""
+    """The rows, with all their columns, that no rule rejects.
+
+    A null text counts as empty, which the rules reject; of repeated rows all stay or none; an
+    empty table gives no rows.
+    """
     ordered = order_rules(docs, rules, sample, text)
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_pieces(batches, text):
-            yield batch.filter(pa.array(cascade(Texts(batch[text], counts(batch[text])), ordered) < 0))
+    def good(column: pa.Array) -> pa.Array:
+        pieces = in_pieces([pa.RecordBatch.from_arrays([column], ["text"])], "text")
+        return pa.array(np.concatenate([cascade(Texts(p["text"], counts(p["text"])), ordered) < 0 for p in pieces]))
 
-    return docs.mapInArrow(run, docs.schema)
+    # Only the text goes to Python, and only the verdict comes back.
+    return docs.where(F.arrow_udf(good, "boolean")(text))

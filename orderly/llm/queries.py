@@ -5,10 +5,12 @@ Every job takes a session and the folder of the tables and returns its full resu
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderly.llm import chat, exact, html, jaccard, mixing, packing, quality, repeats, secrets, sequences
+from orderly.llm import align, bpe, chat, exact, html, jaccard, mixing, packing, quality, repeats, secrets, sequences, variants
 from orderly.llm.tokens import default_tokenizer
 from orderly.sources.tables import read_table
 
@@ -77,3 +79,23 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 def chat_turns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every conversation as turns in canonical form, with roles recovered where they are missing."""
     return chat.format_chats(read_table(spark, tables_dir, "conversations"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level BPE and of a piece model lie over every document, with a checksum of the groups."""
+    folder = os.path.dirname(default_tokenizer())
+    return align.align_tokens(read_table(spark, tables_dir, "documents"), default_tokenizer(), os.path.join(folder, "piece_bpe_32k.model"),
+                              digest=True).withColumnRenamed("groups", "groups_sha256")
+
+
+def encoded_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Checksums of every document's token ids and of the text that they stand for."""
+    encoded = bpe.encode_texts(read_table(spark, tables_dir, "documents"), default_tokenizer(), decoded="text")
+    listed = F.array_join("ids", ",")
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.encode(listed, "UTF-8"), 256).alias("ids_sha256"),
+                          F.sha2(F.encode("text", "UTF-8"), 256).alias("decoded_sha256"))
+
+
+def spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The usual form of every frequent word of the documents, in which some words lack a letter."""
+    return variants.group_variants(variants.words_with_slips(read_table(spark, tables_dir, "documents")))

@@ -18,7 +18,7 @@ UNUSUAL_SPACE = re.compile("[\x1c-\x1f\x85\xa0  -     　]")
 #: A word with punctuation behind it: the tokenizer always cuts between the two.
 TAIL = re.compile(r"(.*[^\W_])([!-/:-@\[-`{-~]+)", re.DOTALL)
 #: Distinct pieces remembered per worker before it starts afresh, and the longest piece worth remembering.
-REMEMBERED, LONGEST = 1_000_000, 64
+REMEMBERED, LONGEST = 150_000, 64
 
 
 def default_tokenizer() -> str:
@@ -37,14 +37,20 @@ LETTERS = byte_letters()
 
 
 class Encoder(dict):
-    """Piece -> bytes of its ids; calling it encodes a text."""
+    """Piece -> bytes of its ids; calling it encodes a text.
 
-    def __init__(self, path: str):
+    The name of a special token in a text gives that token, or is ordinary text if ``plain``.
+    """
+
+    def __init__(self, path: str, plain: bool = False):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # in a text, their names are ordinary text
+        self.tokenizer.encode_special_tokens = plain
+        names = [] if plain else [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        #: Texts that are encoded in one go.
+        self.whole = re.compile("|".join([UNUSUAL_SPACE.pattern, *names]))
         self.merge = self.tokenizer.model.tokenize
         self.by_piece = str(self.tokenizer.pre_tokenizer).startswith("ByteLevel") and self.tokenizer.normalizer is None
 
@@ -64,7 +70,7 @@ class Encoder(dict):
         return ids
 
     def __call__(self, text: str) -> bytes:
-        if not self.by_piece or UNUSUAL_SPACE.search(text):
+        if not self.by_piece or self.whole.search(text):
             return self.ids(text)
         if len(self) > REMEMBERED:
             self.clear()
@@ -72,6 +78,6 @@ class Encoder(dict):
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str) -> Encoder:
+def encoder(path: str, plain: bool = False) -> Encoder:
     """The worker's encoder for a tokenizer file, loaded once."""
-    return Encoder(path)
+    return Encoder(path, plain)

@@ -3,6 +3,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
+from tokenizers import Tokenizer
 
 from orderly.llm.packing import pack
 from orderly.llm.sequences import read_documents, write_sequences
@@ -10,7 +11,13 @@ from orderly.llm.tokens import encoder
 
 
 def ids_of(tokenizer, text):
-    return encoder(tokenizer).tokenizer.encode(text or "", add_special_tokens=False).ids + [0]
+    """What the tokenizer's library gives, from a file loaded for this call."""
+    return Tokenizer.from_file(tokenizer).encode(text or "", add_special_tokens=False).ids + [0]
+
+
+def test_names_of_special_tokens_are_tokens_unless_plain(tokenizer):
+    text = "one<|endoftext|>two"
+    assert 50256 in np.frombuffer(encoder(tokenizer)(text), "<u4") and 50256 not in np.frombuffer(encoder(tokenizer, plain=True)(text), "<u4")
 
 
 def test_encoding_by_pieces_equals_encoding_whole_texts(tokenizer, odd):
