@@ -84,7 +84,11 @@ def links(a: Side, b: Side) -> tuple[np.ndarray, np.ndarray]:
     return (np.concatenate([frame[name].to_numpy(np.int64) for frame in (down, up)]) for name in ("a", "b"))
 
 
-DIGITS = 10 ** np.arange(6, -1, -1)
+@lru_cache(maxsize=1)
+def decimals(ids: int) -> np.ndarray:
+    """The decimal digits of every id below ``ids`` as a row of bytes, filled up with zero bytes and with room for a sign behind."""
+    width = len(str(ids)) + 1
+    return np.frombuffer(b"".join(str(k).encode().rjust(width - 1, b"\0") + b"\0" for k in range(ids)), np.uint8).reshape(ids, width)
 
 
 def group_texts(a: Side, b: Side, texts: int) -> tuple[np.ndarray, list[bytes]]:
@@ -97,12 +101,10 @@ def group_texts(a: Side, b: Side, texts: int) -> tuple[np.ndarray, list[bytes]]:
     after = np.full(len(ids), ord(","), np.uint8)
     turn = np.flatnonzero(np.diff(key, append=-1))
     after[turn] = np.where(key[turn] % 2 == 0, ord("|"), ord(";"))
-    # Each id as its decimal digits without leading zeros and the sign behind it, one row of bytes for each.
-    rows = np.zeros((len(ids), len(DIGITS) + 1), np.uint8)
-    rows[:, :-1] = np.where((ids[:, None] >= DIGITS) | (DIGITS == 1), ids[:, None] // DIGITS % 10 + ord("0"), 0)
+    rows = decimals(1 << int(ids.max(initial=0)).bit_length())[ids]
     rows[:, -1] = after
     cuts = np.searchsorted(doc, np.arange(texts + 1))
-    written = [rows[x:y].tobytes().replace(b"\0", b"")[:-1] for x, y in zip(cuts[:-1], cuts[1:], strict=True)]
+    written = [rows[x:y].tobytes().translate(None, b"\0")[:-1] for x, y in zip(cuts[:-1], cuts[1:], strict=True)]
     return np.bincount(b.doc[np.isin(b.end, ends, assume_unique=True)], minlength=texts), written
 
 
