@@ -18,7 +18,7 @@ UNUSUAL_SPACE = re.compile("[\x1c-\x1f\x85\xa0  -     　]")
 #: A word with punctuation behind it: the tokenizer always cuts between the two.
 TAIL = re.compile(r"(.*[^\W_])([!-/:-@\[-`{-~]+)", re.DOTALL)
 #: Distinct pieces remembered per worker before it starts afresh, and the longest piece worth remembering.
-REMEMBERED, LONGEST = 150_000, 64
+REMEMBERED, LONGEST = 500_000, 64
 
 
 def default_tokenizer() -> str:
