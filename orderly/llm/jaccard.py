@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderly.llm.components import components
-from orderly.llm.words import in_pieces, mix, windows, words
+from orderly.llm.words import SMALL_PIECE, in_pieces, mix, windows, words
 from orderly.session import materialize
 
 #: Tokens sampled at a node, most levels of nodes, size up to which a node is a bucket, and documents in a block of a large one.
@@ -66,7 +66,7 @@ def shingles(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
 def signatures(docs: DataFrame, size: int, picks: int, id: str, text: str) -> DataFrame:
     """Of each document with words: the size and a 128-bit digest of its set, and the first token in ``picks`` random orders."""
     def run(batches):
-        for batch in in_pieces(batches, "text"):
+        for batch in in_pieces(batches, "text", SMALL_PIECE):
             row, tokens = shingles(batch["text"], size)
             has, first = np.unique(row, return_index=True)
             if not len(has):

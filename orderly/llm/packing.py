@@ -19,7 +19,7 @@ from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, St
 
 from orderly.llm.offsets import with_base
 from orderly.llm.tokens import encoder
-from orderly.llm.words import in_pieces
+from orderly.llm.words import SMALL_PIECE, in_pieces
 from orderly.session import materialize
 
 
@@ -32,7 +32,7 @@ def encode_documents(docs: DataFrame, tokenizer: str, end_id: int = 0, id: str =
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, at, encode = TaskContext.get().partitionId(), 0, encoder(tokenizer)
-        for batch in in_pieces(batches, "text"):
+        for batch in in_pieces(batches, "text", SMALL_PIECE):
             ids = [encode(t or "") + end for t in batch["text"].to_pylist()]
             n = np.array([len(x) // 4 for x in ids], np.int64)
             starts = at + np.cumsum(n) - n

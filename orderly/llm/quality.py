@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
-from orderly.llm.words import SPACE, buffers, in_pieces, mix, per_row, span_hashes, windows, words
+from orderly.llm.words import SMALL_PIECE, SPACE, buffers, in_pieces, mix, per_row, span_hashes, windows, words
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 SYMBOL = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
@@ -112,7 +112,7 @@ def cascade(texts: Texts, rules: dict[str, Rule]) -> np.ndarray:
 def order_rules(docs: DataFrame, rules: dict[str, Rule] = RULES, sample: int = 2000, text: str = "text") -> dict[str, Rule]:
     """The same rules, those first that reject most per second on about ``sample`` random texts."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_pieces(batches, "text"):
+        for batch in in_pieces(batches, "text", SMALL_PIECE):
             texts = Texts(batch["text"], counts(batch["text"]))
             for name, rule in rules.items():
                 began = time.perf_counter()
@@ -136,7 +136,7 @@ def quality_report(docs: DataFrame, rules: dict[str, Rule] = RULES, sample: int
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = pa.array([*ordered], pa.string())
-        for batch in in_pieces(batches, "text"):
+        for batch in in_pieces(batches, "text", SMALL_PIECE):
             texts = Texts(batch["text"], counts(batch["text"]))
             by = cascade(texts, ordered)
             base = np.logical_or.reduce([rule(texts) for rule in BASE_RULES.values()])
@@ -158,7 +158,7 @@ def keep_good(docs: DataFrame, rules: dict[str, Rule] = RULES, sample: int = 200
     ordered = order_rules(docs, rules, sample, text)
 
     def good(column: pa.Array) -> pa.Array:
-        pieces = in_pieces([pa.RecordBatch.from_arrays([column], ["text"])], "text")
+        pieces = in_pieces([pa.RecordBatch.from_arrays([column], ["text"])], "text", SMALL_PIECE)
         return pa.array(np.concatenate([cascade(Texts(p["text"], counts(p["text"])), ordered) < 0 for p in pieces]))
 
     # Only the text goes to Python, and only the verdict comes back.

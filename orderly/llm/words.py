@@ -19,6 +19,8 @@ import pyarrow.compute as pc
 SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 #: Text bytes worked on at a time; a longer text is worked on alone and whole.
 PIECE = 2 << 20
+#: The same where nothing is gained by more at a time; a quarter of the memory.
+SMALL_PIECE = PIECE >> 2
 
 _BYTES, _WORDS = 0x9E3779B97F4A7C15, 0xD1342543DE82EF95  # odd bases of the running sums
 
@@ -35,7 +37,7 @@ _FOLDED = _CODE.copy()
 _FOLDED[65:91] = _CODE[97:123]
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=4)
 def _table(base: int, bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd base modulo 2**64, and those of its inverse."""
     steps = np.repeat(np.array([[base], [pow(base, -1, 1 << 64)]], np.uint64), 1 << bits, axis=1)
@@ -44,8 +46,9 @@ def _table(base: int, bits: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _powers(base: int, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """At least n + 1 powers; texts of usual size share one table."""
-    return _table(base, max(PIECE.bit_length(), n.bit_length()))
+    """At least n + 1 powers; pieces of usual size share one table."""
+    least = SMALL_PIECE if n < 2 * SMALL_PIECE else PIECE
+    return _table(base, max(least.bit_length(), n.bit_length()))
 
 
 def _running(values: np.ndarray, base: int) -> tuple[np.ndarray, np.ndarray]:
