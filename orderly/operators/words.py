@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderly.functions.tokens import space_tokens
+from orderly.session import materialize
 
 
 def tokenize(lines: DataFrame, value: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -38,3 +39,16 @@ def heavy_hitters(lines: DataFrame, k: int = 100, epsilon: float = 0.001, value:
     tracked = max(k, math.ceil(4 / epsilon))
     top = words.select(F.expr(f"approx_top_k(word, {k}, {tracked})").alias("top"))
     return top.select(F.inline("top")).toDF("word", "n_estimate")
+
+
+def word_index(lines: DataFrame, file: str = "file_name", line: str = "line_no", value: str = "value") -> DataFrame:
+    """For every token and file that holds it: ``word``, ``file``, ``n``, its lines ``line_nos``, and ``weight``.
+
+    The weight is ``n`` times the logarithm of all files by those that hold the token, so a token
+    that stands in every file weighs nothing.  Tokens are counted per file before the shuffle.
+    """
+    words = lines.select(F.col(file), F.col(line), F.explode(space_tokens(F.col(value))).alias("word"))
+    places = materialize(words.groupBy("word", file).agg(F.count(F.lit(1)).alias("n"), F.sort_array(F.collect_set(line)).alias("line_nos")), "word_places")
+    files = lines.select(F.count_distinct(file)).first()[0]
+    held = places.groupBy("word").agg(F.count(F.lit(1)).alias("held"))
+    return places.join(held, "word").select("word", file, "n", "line_nos", (F.col("n") * F.ln(F.lit(files) / F.col("held"))).alias("weight"))

@@ -6,7 +6,7 @@ msg_time, msg_key, value``; ``seq`` is the arrival order across all of them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderly.functions.time import millis_to_utc_date
@@ -165,6 +165,30 @@ def approx_daily_active_users(spark: SparkSession, tables_dir: str, rsd: float =
                  F.count(F.lit(1)).alias("n_events")))
 
 
+def weekly_user_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Of the users first seen in a week, how many are active in that week and in each later one.
+
+    A user's weeks are collected before the shuffle, so each task sends a user once,
+    however many events there are.
+    """
+    week = F.trunc(millis_to_utc_date(F.col("ts_ms")), "week")
+    users = user_events(spark, tables_dir).groupBy("user_id").agg(F.collect_set(week).alias("weeks"))
+    active = users.select(F.array_min("weeks").alias("cohort_week"), F.explode("weeks").alias("week")).groupBy("cohort_week", "week").agg(
+        F.count(F.lit(1)).alias("n_active"))
+    # All users of a cohort are active in its first week.
+    return active.select("cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_no"),
+                         F.max("n_active").over(Window.partitionBy("cohort_week")).alias("n_users"), "n_active")
+
+
+WEEKLY_USER_RETENTION_SQL = f"""
+WITH e AS (SELECT DISTINCT user_id, CAST(date_trunc('week', make_timestamp(ts_ms * 1000)) AS DATE) AS week FROM ({USER_EVENTS_SQL})),
+c AS (SELECT user_id, min(week) AS cohort_week FROM e GROUP BY user_id),
+n AS (SELECT cohort_week, count(*) AS n_users FROM c GROUP BY cohort_week)
+SELECT cohort_week, CAST((week - cohort_week) // 7 AS INTEGER) AS week_no, n_users, count(*) AS n_active
+FROM e JOIN c USING (user_id) JOIN n USING (cohort_week) GROUP BY ALL
+"""
+
+
 def table_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row count of each raw table, repeats and NULLs included."""
     counts = [read_table(spark, tables_dir, t).select(F.count(F.lit(1)).alias("n_rows"))

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderly.operators import rolling
+from orderly.operators.forecast import daily_forecast
+from orderly.session import materialize, run_dir
 from orderly.sources.tables import read_table
 
 COLS = ["entry_id", "store_id", "sale_date", "daily_sales"]
@@ -111,3 +113,24 @@ SELECT s.store_id, CAST(d AS DATE) AS missing_date
 FROM spans s, generate_series(s.a, s.b, INTERVAL 1 DAY) g(d)
 WHERE NOT EXISTS (SELECT 1 FROM store_daily_sales x WHERE x.store_id = s.store_id AND x.sale_date = CAST(d AS DATE))
 """
+
+
+def store_sales_forecast(spark: SparkSession, tables_dir: str, days: int = 30, forecast_path: str | None = None) -> DataFrame:
+    """Forecast every store's next ``days`` days, and test the forecast on the last ``days`` days.
+
+    The forecast of the days to come learns from all days and is saved to ``forecast_path``
+    (``store_id``, ``sale_date``, ``forecast``).  Returned is the test: for each known day after the
+    cut-off, its ``actual`` sales and what was forecast from the days up to the cut-off.
+    Repeated entries count once, and days without an amount are unknown.
+    """
+    entries = sales(spark, tables_dir).dropDuplicates(["entry_id"]).where(F.col("daily_sales").isNotNull())
+    daily = materialize(entries.groupBy("store_id", "sale_date").agg(F.sum("daily_sales").alias("actual")), "sales_by_day")
+    last = F.lit(daily.agg(F.max("sale_date")).first()[0]).cast("date")
+    entered = F.lit(read_table(spark, tables_dir, "store_daily_sales").agg(F.max("sale_date")).first()[0]).cast("date")
+
+    coming = daily.select("store_id").distinct().withColumn("sale_date", F.explode(F.sequence(F.date_add(entered, 1), F.date_add(entered, days))))
+    daily_forecast(daily, coming, last, "store_id", "sale_date", "actual").write.mode("errorifexists").parquet(
+        forecast_path or run_dir(spark, "sales_forecast"))
+
+    cut_off = F.date_sub(last, days)
+    return daily_forecast(daily.where(F.col("sale_date") <= cut_off), daily.where(F.col("sale_date") > cut_off), cut_off, "store_id", "sale_date", "actual")

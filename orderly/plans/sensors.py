@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orderly.operators.ordered import with_previous_rows
 from orderly.operators.rolling import rolling_mean_last_n
+from orderly.operators.series import hourly_means
 from orderly.plans.messages import SENSOR_READINGS_SQL
 from orderly.session import materialize
 from orderly.sources import messages as M
@@ -66,3 +67,22 @@ SELECT *, epoch_us(arrived_at) - epoch_us(previous_at) AS gap_us FROM (
   WINDOW w AS (PARTITION BY sensor_id ORDER BY seq))
 WHERE epoch_us(arrived_at) - epoch_us(previous_at) > 1800000000
 """
+
+
+def sensor_hourly_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A gapless hourly series per sensor: readings of each hour and the mean over the time that each value held."""
+    readings = M.decode_sensor_readings(read_table(spark, tables_dir, "sensor_messages")).valid
+    return hourly_means(readings, "sensor_id")
+
+
+SENSOR_HOURLY_SERIES_SQL = f"""
+WITH v AS MATERIALIZED ({SENSOR_READINGS_SQL}),
+r AS (SELECT sensor_id, ts_ms, arg_max(value, seq) AS value FROM v WHERE isfinite(value) GROUP BY ALL),
+s AS (SELECT *, ts_ms // 3600000 AS h,
+             coalesce(lead(ts_ms) OVER (PARTITION BY sensor_id ORDER BY ts_ms), (ts_ms // 3600000 + 1) * 3600000) AS until FROM r),
+p AS (SELECT *, unnest(range(h, (until - 1) // 3600000 + 1)) AS hour FROM s)
+SELECT sensor_id, make_timestamp(hour * 3600000000) AS hour_start, count(CASE WHEN hour = h THEN 1 END) AS n_readings,
+       sum(value * (least(until, (hour + 1) * 3600000) - greatest(ts_ms, hour * 3600000)))
+         / sum(least(until, (hour + 1) * 3600000) - greatest(ts_ms, hour * 3600000)) AS mean_value
+FROM p GROUP BY sensor_id, hour
+"""

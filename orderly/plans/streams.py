@@ -24,17 +24,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
 from orderly.functions.time import millis_to_timestamp
-from orderly.operators.ordered import numeric_key
+from orderly.operators.ordered import numeric_key, range_frame_sum
 from orderly.plans.messages import CUSTOMERS_SQL, ORDERS_SQL, SENSOR_READINGS_SQL
 from orderly.plans.messages import USER_EVENTS_SQL as _EVENTS
 from orderly.plans.orders import ORDER_ENRICHMENT_BY_EVENT_TIME_SQL
 from orderly.plans.sessions import USER_SESSION_EVENTS_BATCH_SQL as _SESSION_ROWS
 from orderly.plans.sessions import USER_SESSION_SUMMARY_SQL
 from orderly.plans.text import WORD_COUNT_SQL
-from orderly.session import run_dir
+from orderly.session import materialize, run_dir
 from orderly.sources import messages as M
 from orderly.sources.tables import MESSAGE_TABLES
 from orderly.streaming import jobs as J
+from orderly.streaming.carts import cart_changes, final_carts
 from orderly.streaming.held import completed_orders, final_matches, first_arrivals, held_orders, rocksdb_state, versions_by_time
 from orderly.streaming.io import ENVELOPE, await_all, latest_per_key, read_changelog, run_append, run_changelog, stream_table
 from orderly.streaming.replay import BATCH_ROWS, replay
@@ -294,6 +295,44 @@ def queue_topic_health(spark: SparkSession, source: str | DataFrame, work: str |
                           "topic string, hour_start timestamp, n_messages bigint, n_invalid bigint, max_delay_ms bigint")
 
 
+def abandoned_carts(spark: SparkSession, source: Source, work: str | None = None, gap_ms: int = GAP_MS, delay: str = "3 days",
+                    max_files_per_trigger: int | None = None, batch_rows: int = BATCH_ROWS) -> DataFrame:
+    """User sessions that ended with something in the cart that was not bought afterwards.
+
+    A session is reported once the watermark has passed its end, while the stream runs.  The
+    result also has the sessions that are open when the input ends.
+    """
+    base = _work(spark, "abandoned_carts", work)
+    for streams in _in_order(spark, source, ["user_event_messages"], base, max_files_per_trigger, batch_rows):
+        running = []
+        events = _decoded(streams["user_event_messages"], "user_event_messages", base, running)
+        with rocksdb_state(spark):
+            running.append(run_changelog(cart_changes(events, gap_ms, delay), f"{base}/carts", f"{base}/_checkpoints/carts", wait=False))
+        await_all(running)
+    changes = read_changelog(spark, f"{base}/carts")
+    if changes is None:
+        return spark.createDataFrame([], "user_id string, cart_ts bigint, n_added bigint, timeout_ts bigint")
+    return final_carts(changes, gap_ms)
+
+
+def user_peak_activity(spark: SparkSession, source: Source, work: str | None = None, span_ms: int = 3_600_000,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Each user's events, most events within ``span_ms``, and the first time at which that many were reached.
+
+    The stream lands each event's user and time once, however late it comes.  Loads are counted
+    over ranges of time, so that a crawler's events are spread over many tasks.
+    """
+    base = _work(spark, "user_peak_activity", work)
+    running = []
+    events = _decoded(_stream(spark, source, "user_event_messages", max_files_per_trigger), "user_event_messages", base, running)
+    running.append(run_append(events.select("user_id", "ts_ms"), f"{base}/events", f"{base}/_checkpoints/events", wait=False))
+    await_all(running)
+    at = materialize(spark.read.parquet(f"{base}/events").groupBy("user_id", "ts_ms").agg(F.count(F.lit(1)).alias("n")), "events_at")
+    loads = range_frame_sum(at, ["user_id"], "ts_ms", span_ms, {"load": "n"})
+    return loads.groupBy("user_id").agg(F.sum("n").alias("n_events"), F.max("load").alias("peak_events"),
+                                        F.max_by("ts_ms", F.struct("load", -F.col("ts_ms"))).alias("peak_ts"))
+
+
 # DuckDB statements of the final results, over the tables as views.
 
 STREAM_WORD_COUNT_SQL = WORD_COUNT_SQL
@@ -356,3 +395,21 @@ SELECT '{topic}' AS topic, date_trunc('hour', m.msg_time) AS hour_start, count(*
        max(epoch_us(m.msg_time) // 1000 - v.ts_ms) AS max_delay_ms
 FROM {topic} m LEFT JOIN ({valid}) v ON v.seq = m.seq GROUP BY 1, 2
 """ for topic, valid in _VALID.items())
+
+ABANDONED_CARTS_SQL = f"""
+WITH e AS (SELECT *, ts_ms - lag(ts_ms) OVER (PARTITION BY user_id ORDER BY ts_ms, seq) AS gap FROM ({_EVENTS})),
+s AS (SELECT *, count(CASE WHEN gap > 1800000 OR gap IS NULL THEN 1 END)
+                OVER (PARTITION BY user_id ORDER BY ts_ms, seq ROWS UNBOUNDED PRECEDING) AS n FROM e),
+p AS (SELECT *, count(CASE WHEN event_type = 'purchase' THEN 1 END)
+                OVER (PARTITION BY user_id, n ORDER BY ts_ms, seq ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS bought,
+             max(ts_ms) OVER (PARTITION BY user_id, n) + 1800000 AS timeout_ts FROM s)
+SELECT user_id, min(ts_ms) AS cart_ts, count(*) AS n_added, timeout_ts
+FROM p WHERE event_type = 'add_to_cart' AND bought = 0 GROUP BY user_id, n, timeout_ts
+"""
+
+USER_PEAK_ACTIVITY_SQL = f"""
+WITH l AS (SELECT user_id, ts_ms, count(*) OVER (PARTITION BY user_id ORDER BY ts_ms RANGE BETWEEN 3599999 PRECEDING AND CURRENT ROW) AS load
+           FROM ({_EVENTS}))
+SELECT user_id, count(*) AS n_events, max(load) AS peak_events, arg_max(ts_ms, {{'load': load, 'first': -ts_ms}}) AS peak_ts
+FROM l GROUP BY user_id
+"""

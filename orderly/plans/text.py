@@ -58,3 +58,23 @@ TOP_WORDS_SQL = f"SELECT word, n FROM ({WORD_COUNT_SQL}) ORDER BY n DESC, word L
 def approx_top_words(spark: SparkSession, tables_dir: str, k: int = 100, epsilon: float = 0.001) -> DataFrame:
     """Estimated most frequent tokens, each count within ``epsilon`` of all tokens."""
     return W.heavy_hitters(lines(spark, tables_dir), k, epsilon)
+
+
+def word_index(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
+    """Save a search index of the text files: where each word stands, and its weight in each file.
+
+    The saved files are sorted by word, so that looking up a word reads only a small part of them.
+    """
+    path = output_path or run_dir(spark, "word_index")
+    index = W.word_index(lines(spark, tables_dir))
+    index.repartitionByRange("word", "file_name").sortWithinPartitions("word", "file_name").write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+WORD_INDEX_SQL = f"""
+WITH t AS (SELECT file_name, line_no, unnest(toks) AS word FROM ({TOKENS_SQL})),
+p AS (SELECT word, file_name, count(*) AS n, list_sort(list(DISTINCT line_no)) AS line_nos FROM t GROUP BY word, file_name)
+SELECT word, file_name, n, line_nos,
+       n * ln((SELECT count(DISTINCT file_name) FROM log_lines) / count(*) OVER (PARTITION BY word)) AS weight
+FROM p
+"""
