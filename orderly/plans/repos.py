@@ -9,6 +9,7 @@ names up to letter case.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from orderly.operators import backfill as B
 from orderly.operators.ordered import with_previous_rows
 from orderly.session import run_dir
+from orderly.sources.api import fetch_once
 from orderly.sources.sinks import sink_snapshot_partitions
 from orderly.sources.tables import read_table, table_path
 
@@ -51,7 +53,8 @@ def backfill_missing_days(spark: SparkSession, tables_dir: str, start: date = ST
 
 
 def repo_stats_backfill(spark: SparkSession, tables_dir: str, target_path: str | None = None,
-                        start: date = START, end: date = END) -> DataFrame:
+                        start: date = START, end: date = END,
+                        fetch: Callable[[str], tuple[int, str | None]] | None = None, answers_path: str | None = None) -> DataFrame:
     """Fill every missing day of the range for each active repository with its current numbers.
 
     The snapshot table is the given ``repo_snapshots`` plus the rows already
@@ -61,6 +64,10 @@ def repo_stats_backfill(spark: SparkSession, tables_dir: str, target_path: str |
     second run with the same target finds nothing missing and writes
     nothing.  Point ``target_path`` at the snapshot table itself to fill it
     in place.  Returns the rows written.
+
+    ``fetch`` answers a repository's name in place of the stored responses.  Only
+    repositories with a missing day are asked for, once each: answers are kept in
+    ``answers_path``, and a run that is repeated with it fetches only what is not there.
     """
     given_path = table_path(tables_dir, "repo_snapshots")
     target = target_path or run_dir(spark, "repo_snapshots")
@@ -68,7 +75,13 @@ def repo_stats_backfill(spark: SparkSession, tables_dir: str, target_path: str |
     if target.rstrip("/") != given_path.rstrip("/") and _exists(spark, target):
         existing = existing.unionByName(spark.read.parquet(target).select("snapshot_date", "repo"))
     missing = backfill_missing_days(spark, tables_dir, start, end, snapshots=existing)
-    cur = B.current_numbers(read_table(spark, tables_dir, "repo_responses"))
+    if fetch is None:
+        answers = read_table(spark, tables_dir, "repo_responses")
+    else:
+        requests = missing.select(F.col("repo_id").alias("request_id"), F.lit(0).cast("long").alias("run_id"), F.col("repo").alias("url")).distinct()
+        answers = fetch_once(requests, fetch, answers_path or run_dir(spark, "repo_answers")).select(
+            F.col("request_id").alias("repo_id"), F.col("request_id").alias("response_id"), "fetched_at", "status", "body")
+    cur = B.current_numbers(answers)
     new = missing.join(cur, "repo_id").select(*SNAPSHOT_COLS)
     # Materialise once: the rows written and the rows returned are the same.
     staged = run_dir(spark, "repo_snapshots_new")
