@@ -10,16 +10,11 @@ the driver.  The responses should be written once (see
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 from datetime import datetime, timezone
 
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from orderly.session import materialize
-from orderly.sources.folders import Folders
 
 RESPONSE_SCHEMA = ("request_id bigint, run_id bigint, url string, status int, fetched_at timestamp_ntz, "
                    "body string")
@@ -40,22 +35,3 @@ def fetch_responses(requests: DataFrame, fetch: Callable[[str], tuple[int, str |
 
     return (requests.select("request_id", "run_id", "url").repartition(parallelism)
             .mapInPandas(run, RESPONSE_SCHEMA))
-
-
-def fetch_once(requests: DataFrame, fetch: Callable[[str], tuple[int, str | None]], path: str,
-               per_commit: int = 10_000, parallelism: int = 4) -> DataFrame:
-    """All answers stored in ``path``, after fetching the requests that have no good one there yet.
-
-    Answers are stored about ``per_commit`` at a time, so a job that fails and starts again with the
-    same ``path`` fetches only what was not stored.  Answers other than 200 are asked for again.
-    """
-    spark, stored = requests.sparkSession, bool(Folders(requests.sparkSession, path).names())
-    if stored:
-        good = spark.read.schema(RESPONSE_SCHEMA).parquet(path).where("status = 200").select("url").distinct()
-        requests = requests.join(good, "url", "left_anti")
-    open_requests = materialize(requests.select("request_id", "run_id", "url"), "open_requests")
-    parts = max(math.ceil(open_requests.count() / per_commit), 0 if stored else 1)
-    for k in range(parts):
-        part = open_requests.where(F.pmod(F.xxhash64("url"), F.lit(parts)) == k)
-        fetch_responses(part, fetch, parallelism).write.mode("append").parquet(path)
-    return spark.read.schema(RESPONSE_SCHEMA).parquet(path)

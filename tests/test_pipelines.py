@@ -2,7 +2,6 @@
 
 import json
 import os
-import uuid
 from datetime import date, datetime
 
 import pyarrow as pa
@@ -145,21 +144,3 @@ def test_daily_runs_load_whole_runs_once_and_report_each(spark, tmp_path):
         target = spark.read.parquet(f"{tmp_path}/target")
         assert sorted((r["run_id"], r["id"], r["value"]) for r in target.collect()) == [(1, 1, 12.0), (1, 1, 12.0)]
         assert target.select("processed_at").distinct().count() == 1
-
-
-def test_backfill_fetches_each_repository_once(spark, data_root, tmp_path):
-    d, calls = os.path.join(data_root, "sf0.01"), tmp_path / "calls"
-    calls.mkdir()
-
-    def fetch(repo):
-        # made-up answers; every call leaves a file behind
-        (calls / uuid.uuid4().hex).touch()
-        return 200, json.dumps({"full_name": repo, "stargazers_count": len(repo), "forks_count": 1})
-
-    days = {"start": date(2023, 12, 30), "end": date(2023, 12, 31)}
-    wanted = R.backfill_missing_days(spark, d, **days).select("repo").distinct().count()
-    first = R.repo_stats_backfill(spark, d, **days, fetch=fetch, answers_path=f"{tmp_path}/answers")
-    assert first.count() == R.backfill_missing_days(spark, d, **days).count() and first.where("stars <> length(repo)").isEmpty()
-    assert len(list(calls.iterdir())) == wanted > 0
-    again = R.repo_stats_backfill(spark, d, **days, fetch=fetch, answers_path=f"{tmp_path}/answers")
-    assert again.count() == first.count() and len(list(calls.iterdir())) == wanted
