@@ -3,9 +3,11 @@
 import os
 
 import pytest
+from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
 from orderly.plans import streams as ST
+from orderly.streaming.io import read_changelog
 from tests.helpers import assert_same_rows, duck_rows, spark_rows
 
 JOBS = {
@@ -40,3 +42,25 @@ def test_many_batches_and_a_restart_equal_sql(spark, data_root, tmp_path, name):
 def test_topic_health_equals_sql(spark, data_root):
     odd = os.path.join(data_root, "odd")
     assert_same_rows(spark_rows(ST.queue_topic_health(spark, odd)), duck_rows(ST.QUEUE_TOPIC_HEALTH_SQL, odd))
+
+
+@pytest.mark.parametrize("job", [ST.order_ledger, ST.pending_order_followup, ST.stream_order_enrichment_by_event_time, ST.order_enrichment,
+                                 ST.stream_session_summary, ST.user_session_timeout, ST.abandoned_carts])
+def test_no_function_is_called_for_each_key(spark, data_root, tmp_path, monkeypatch, job):
+    def per_key(*args, **kwargs):
+        raise AssertionError("the cost would grow with the number of keys")
+
+    for name in ("transformWithState", "transformWithStateInPandas", "applyInPandasWithState", "applyInPandas"):
+        monkeypatch.setattr(GroupedData, name, per_key)
+    assert not job(spark, os.path.join(data_root, "sf0.001"), work=str(tmp_path)).isEmpty()
+
+
+def test_a_batch_of_the_changelog_is_not_gathered_in_one_task(spark, tmp_path):
+    spark.range(9).write.parquet(f"{tmp_path}/batch_id=0/attempt=1")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a large changelog
+    try:
+        plan = read_changelog(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
